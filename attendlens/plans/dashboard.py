@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 
 from attendlens.operators import calendar, schedule, summaries
 from attendlens.operators.selection import keep_selected
-from attendlens.schema import EVENT_COLUMNS, MINUTES, NO, RECIPIENT, STATUS, TEAM
-from attendlens.sources.outputs import new_run_root, replace_table
+from attendlens.schema import (
+    EVENT_COLUMNS,
+    MATRIX_CSV_FILE,
+    MATRIX_CSV_HEADER,
+    MINUTES,
+    NO,
+    RECIPIENT,
+    STATUS,
+    TEAM,
+)
+from attendlens.sources.outputs import new_run_root, output_root, replace_table
+from attendlens.sources.sinks import read_csv_back, write_single_csv
 from attendlens.sources.tables import read_sheet
 
 # Month shown by a scheduled run of the month view when no anchor is given.
@@ -181,3 +191,48 @@ def attended_without_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col(STATUS) == "HADIR") & F.coalesce(F.trim(F.col(MINUTES)) == "", F.lit(True))
     )
     return rows.groupBy(TEAM, RECIPIENT).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def team_matrix_csv_export(
+    spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write the team cross-tab as ``kehadiran_timker.csv`` and return the file read back.
+
+    The header uses the display labels (``TIM KERJA``, ``TOTAL DISPOSISI``, ...); read back,
+    each label has its spaces made underscores.
+    """
+    matrix = team_attendance_matrix(spark, tables_dir, teams)
+    labelled = matrix.toDF(*MATRIX_CSV_HEADER)
+    target_dir = folder or new_run_root(spark, "team_matrix_csv_export")
+    path = write_single_csv(spark, labelled, target_dir, MATRIX_CSV_FILE)
+    schema = ", ".join(
+        f"`{label.replace(' ', '_')}` {'STRING' if i == 0 else 'BIGINT'}" for i, label in enumerate(MATRIX_CSV_HEADER)
+    )
+    return read_csv_back(spark, path, schema).orderBy(F.col("TIM_KERJA").asc_nulls_last())
+
+
+def refresh_dashboard_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write every standing dashboard output; report the rows each holds.
+
+    Writes the two picker lists, the calendar events, the schedule, and the team counts and
+    cross-tab for every team, each as a new complete version of its table under ``out_dir``
+    (by default ``dashboard`` under the output root).  Readers always see the newest
+    complete version, so a rerun or a restart after a stop leaves whole tables behind.
+    """
+    root = out_dir or f"{output_root(spark)}/dashboard"
+    builders = {
+        "team_picker_choices": lambda: team_picker_choices(spark, tables_dir),
+        "recipient_picker_choices": lambda: recipient_picker_choices(spark, tables_dir),
+        "calendar_events": lambda: calendar_events(spark, tables_dir, write=False),
+        "schedule_table": lambda: schedule_table(spark, tables_dir, write=False),
+        "team_attendance_counts": lambda: team_attendance_counts(spark, tables_dir),
+        "team_attendance_matrix": lambda: team_attendance_matrix(spark, tables_dir),
+    }
+    counts = []
+    for name, build in builders.items():
+        written = replace_table(spark, build(), root, name)
+        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count"))
+    result = counts[0]
+    for more in counts[1:]:
+        result = result.unionByName(more)
+    return result
