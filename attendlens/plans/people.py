@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from attendlens.functions.text import is_known_status, letter_key, person_key
 from attendlens.operators.calendar import with_meeting_times
+from attendlens.operators.graph import star_components
+from attendlens.operators.numbering import number_rows
 from attendlens.operators.streaks import day_summaries, fold_days
 from attendlens.schema import HADIR, LETTER, RECIPIENT, STATUS
 from attendlens.sources.tables import read_sheet
@@ -96,3 +98,34 @@ def upcoming_meetings_per_recipient(
     return ranked.where(F.col("rank") <= k).select(
         "person", F.col("rank").cast("int").alias("rank"), "start_ts", "letter"
     )
+
+
+def coassignment_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of collaborators: people linked by being assigned the same letter.
+
+    People get gap-free ids in code-point order.  Each letter is first turned into a star:
+    every person of the letter is linked to the letter's smallest person, found with a
+    map-side-combined ``min``.  That keeps every connection while never listing pairs of a
+    letter's people, and the component search then runs on people alone.
+    """
+    links = (
+        _keyed(spark, tables_dir)
+        .select("person", "letter")
+        .where(F.col("person").isNotNull() & F.col("letter").isNotNull())
+        .distinct()
+    )
+    ids = number_rows(links.select("person").distinct(), [F.col("person").asc()], id_col="node")
+    keyed = links.join(ids, "person")
+    hubs = keyed.groupBy("letter").agg(F.min("node").alias("hub"))
+    edges = keyed.join(hubs, "letter").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    components = star_components(edges)
+    people_in = ids.join(components, "node", "left").withColumn(
+        "component", F.coalesce(F.col("component"), F.col("node"))
+    )
+    sizes = people_in.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    names = ids.select(F.col("node").alias("component"), F.col("person").alias("component_name"))
+    return (
+        people_in.join(sizes, "component")
+        .join(names, "component")
+        .select("person", F.col("component_name").alias("component"), "size")
+    )
