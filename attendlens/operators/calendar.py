@@ -36,13 +36,13 @@ def with_meeting_times(rows: DataFrame) -> DataFrame:
 
 def event_order() -> list[Column]:
     """Start time, then serial number, NULL last.  Rows tied on both are further ordered by
-    the columns an event shows, so tied rows that differ get stable, reproducible ids."""
+    the other columns an event shows, so tied rows that differ get reproducible ids."""
     return [
         F.col("start_ts").asc_nulls_last(),
         F.col(NO).asc_nulls_last(),
         F.col("end_ts").asc_nulls_last(),
         F.col(TEAM).asc_nulls_last(),
-        F.col(SUMMARY).asc_nulls_last(),
+        F.col("title").asc_nulls_last(),
         F.col(LINK).asc_nulls_last(),
     ]
 
@@ -53,12 +53,15 @@ def calendar_events(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Returns the nine widget columns plus ``event_no`` (the numeric id), ``start_ts`` and
     ``end_ts``, and any extra columns named in ``keep``.
     """
-    timed = with_meeting_times(rows).select(NO, TEAM, SUMMARY, LINK, "start_ts", "end_ts", *keep)
+    # Only the short title travels through the sort, never the full letter summary.
+    timed = with_meeting_times(rows).select(
+        NO, TEAM, F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"), LINK, "start_ts", "end_ts", *keep
+    )
     numbered = number_rows(timed, event_order(), id_col="event_no")
     return numbered.select(
         F.col("event_no").cast("string").alias("id"),
         F.col(TEAM).alias("calendarId"),
-        F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"),
+        "title",
         format_iso(F.col("start_ts")).alias("start"),
         format_iso(F.col("end_ts")).alias("end"),
         F.lit(False).alias("isAllDay"),

@@ -20,28 +20,28 @@ def copy_groups(rows: DataFrame, columns: Sequence[str] = SHEET_COLUMNS) -> Data
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def content_fingerprint(columns: Sequence[str] = SHEET_COLUMNS):
-    """A 64-bit hash of a row's content, used as an equi-join key; always confirm equality
-    of the columns themselves after joining on it."""
-    return F.xxhash64(*[F.col(c) for c in columns], F.lit(len(columns)))
+def content_digest(columns: Sequence[str] = SHEET_COLUMNS):
+    """SHA-256 of a row's content in a fixed JSON encoding (NULL kept apart from text).
+
+    Equal digests mean equal content for every practical purpose, so copies can be found by
+    shuffling 32-byte digests instead of whole rows.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
 def flag_repeated(rows: DataFrame, columns: Sequence[str] = SHEET_COLUMNS, flag: str = "repeated") -> DataFrame:
     """Add ``flag``: true when another row has the same content in every column.
 
-    Copy counts come from an aggregate (not a window over the content, which would put a
-    large copy group in one task) and are joined back on a content hash, with the full
-    NULL-safe comparison as the join condition so hash collisions cannot merge rows.
+    Copy counts come from a map-side-combined count per content digest (not a window over
+    the content, which would put a large copy group in one task), and only digests seen more
+    than once are joined back; a hot digest is one row on the small side of that join.
     """
-    groups = copy_groups(rows, columns).where(F.col("copies") > 1)
-    keyed_groups = groups.select(
-        content_fingerprint(columns).alias("__fp"), *[F.col(c).alias(f"__g_{c}") for c in columns]
-    )
-    keyed_rows = rows.withColumn("__fp", content_fingerprint(columns))
-    condition = [keyed_rows["__fp"] == keyed_groups["__fp"]] + [
-        keyed_rows[c].eqNullSafe(keyed_groups[f"__g_{c}"]) for c in columns
-    ]
-    joined = keyed_rows.join(keyed_groups, condition, "left")
-    return joined.select(
-        *[keyed_rows[c] for c in rows.columns], keyed_groups["__fp"].isNotNull().alias(flag)
+    keyed = rows.withColumn("__digest", content_digest(columns))
+    repeated = (
+        keyed.groupBy("__digest")
+        .agg(F.count(F.lit(1)).alias("__copies"))
+        .where(F.col("__copies") > 1)
+        .select("__digest", F.lit(True).alias("__repeated"))
     )
+    joined = keyed.join(repeated, "__digest", "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("__repeated"), F.lit(False)).alias(flag))

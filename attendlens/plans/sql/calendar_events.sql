@@ -9,7 +9,7 @@ WITH cleaned AS (
            CASE WHEN regexp_full_match(e_txt, '\d{4}-\d{1,2}-\d{1,2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?') THEN TRY_CAST(e_txt AS TIMESTAMP) END AS end_ts
     FROM cleaned
 ), numbered AS (
-    SELECT *, row_number() OVER (ORDER BY start_ts NULLS LAST, no NULLS LAST, end_ts NULLS LAST, timkerja_penerima_disposisi NULLS LAST, isi_ringkas_surat NULLS LAST, link_zoom_meeting NULLS LAST) AS event_no FROM timed
+    SELECT *, row_number() OVER (ORDER BY start_ts NULLS LAST, no NULLS LAST, end_ts NULLS LAST, timkerja_penerima_disposisi NULLS LAST, substr(isi_ringkas_surat, 1, 50) NULLS LAST, link_zoom_meeting NULLS LAST) AS event_no FROM timed
 )
 SELECT CAST(event_no AS VARCHAR) AS id,
        timkerja_penerima_disposisi AS calendarId,
