@@ -1,0 +1,184 @@
+"""Answering many schedule searches at once, without pairing every request with every row.
+
+Requests are reduced to distinct *views*: a set of (column, term) searches plus a sort
+column and direction.  Then:
+
+* **Matching** is an exact substring index join.  For every column and term length that
+  some term uses, each row's lower-cased value is cut into its distinct substrings of that
+  length, and those are equi-joined with the lower-cased terms.  A row matches a view when
+  it matches every one of the view's terms.  Work grows with text size times the number of
+  distinct term lengths, never with rows times requests.
+* **Views without terms** keep every row; their order depends only on the sort column and
+  direction, so each row is paired with the at most 21 such sort signatures requested
+  (an explode bounded by the number of columns, not by the data).
+* **Paging** takes a top-K per view with a literal K (the largest page end requested), so
+  Spark limits each view's rows inside every map task before shuffling.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from attendlens.schema import NO, SCHEDULE_COLUMNS, SCHEDULE_LABELS
+
+LABEL_OF = dict(SCHEDULE_COLUMNS)
+
+
+def request_views(requests: DataFrame) -> DataFrame:
+    """``(request_id, terms, sort_label, descending, first, last)`` per request.
+
+    ``terms`` is the sorted array of (label, lower-cased term) for non-empty terms; ``first``
+    and ``last`` bound the requested positions.
+    """
+    pairs = [
+        F.struct(F.lit(label).alias("label"), F.lower(F.col(f"search.{column}")).alias("term"))
+        for column, label in SCHEDULE_COLUMNS
+    ]
+    terms = F.array_sort(F.filter(F.array(*pairs), lambda p: p["term"].isNotNull() & (p["term"] != "")))
+    sort_label = F.element_at(F.create_map(*[x for c, l in SCHEDULE_COLUMNS for x in (F.lit(c), F.lit(l))]), F.col("sort_column"))
+    return requests.select(
+        "request_id",
+        terms.alias("terms"),
+        # No sort column (or an unknown one) is the empty label: sheet order.
+        F.coalesce(sort_label, F.lit("")).alias("sort_label"),
+        F.coalesce(F.col("sort_descending"), F.lit(False)).alias("descending"),
+        (F.col("page_index").cast("long") * F.col("page_size") + 1).alias("first"),
+        ((F.col("page_index").cast("long") + 1) * F.col("page_size")).alias("last"),
+    )
+
+
+def _sort_value(label: Column) -> Column:
+    """The displayed text of the column named by ``label`` (NULL for the empty label)."""
+    value = F.lit(None).cast("string")
+    for name in SCHEDULE_LABELS:
+        value = F.when(label == name, F.col(name)).otherwise(value)
+    return value
+
+
+# Largest number of distinct (column, term) pairs shipped to executors for the automaton scan;
+# beyond it matching uses the substring index join.
+MAX_AUTOMATON_TERMS = 200_000
+
+
+def _automaton_hits(schedule: DataFrame, needed: DataFrame) -> DataFrame | None:
+    """``(row_id, label, term)`` for every term occurring in a row's lower-cased cell.
+
+    Each task builds one Aho-Corasick automaton per column from the distinct terms (a
+    dictionary of checked size) and scans each cell once, in time linear in the text plus
+    the matches.  Returns None when the dictionary is too large or the matcher is missing.
+    """
+    try:
+        import ahocorasick
+    except ImportError:
+        return None
+    if needed.count() > MAX_AUTOMATON_TERMS:
+        return None
+    by_label: dict[str, list[str]] = {}
+    for row in needed.select("label", "term").collect():
+        by_label.setdefault(row.label, []).append(row.term)
+    labels = sorted(by_label)
+    cells = schedule.select("row_id", *[F.lower(F.col(l)).alias(l) for l in labels])
+
+    def scan(batches):
+        import pandas as pd
+
+        machines = {}
+        for label, terms in by_label.items():
+            machine = ahocorasick.Automaton()
+            for term in terms:
+                machine.add_word(term, term)
+            machine.make_automaton()
+            machines[label] = machine
+        for batch in batches:
+            out_ids, out_labels, out_terms = [], [], []
+            for label, machine in machines.items():
+                for row_id, text in zip(batch["row_id"], batch[label]):
+                    if text is None:
+                        continue
+                    for term in {found for _, found in machine.iter(text)}:
+                        out_ids.append(row_id)
+                        out_labels.append(label)
+                        out_terms.append(term)
+            yield pd.DataFrame({"row_id": out_ids, "label": out_labels, "term": out_terms})
+
+    return cells.mapInPandas(scan, "row_id BIGINT, label STRING, term STRING")
+
+
+def _index_hits(schedule: DataFrame, needed: DataFrame) -> DataFrame:
+    """``(row_id, label, term)`` by an exact substring index equi-join."""
+    lengths = needed.select("label", "len").distinct()
+    cells = schedule.select(
+        "row_id",
+        F.explode(F.array(*[F.struct(F.lit(l).alias("label"), F.lower(F.col(l)).alias("v")) for l in SCHEDULE_LABELS])).alias("c"),
+    ).select("row_id", "c.label", "c.v").where(F.col("v").isNotNull())
+    sized = cells.join(lengths, "label").where(F.length("v") >= F.col("len"))
+    pieces = sized.select(
+        "row_id",
+        "label",
+        "len",
+        F.explode(
+            F.array_distinct(
+                F.transform(F.sequence(F.lit(1), F.length("v") - F.col("len") + 1), lambda i: F.substring("v", i, F.col("len")))
+            )
+        ).alias("term"),
+    )
+    return pieces.join(needed, ["label", "len", "term"]).select("row_id", "label", "term")
+
+
+def matching_rows(schedule: DataFrame, views: DataFrame) -> DataFrame:
+    """``(view_id, row_id)`` for views with terms: rows matching every term of the view."""
+    view_terms = views.select("view_id", F.explode("terms").alias("t")).select(
+        "view_id", F.col("t.label").alias("label"), F.col("t.term").alias("term")
+    )
+    needed = view_terms.select("label", "term", F.length("term").alias("len")).distinct()
+    hits = _automaton_hits(schedule, needed)
+    if hits is None:
+        hits = _index_hits(schedule, needed)
+    per_view = view_terms.join(hits, ["label", "term"]).groupBy("view_id", "row_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = views.select("view_id", F.size("terms").alias("need"))
+    return per_view.join(sizes, "view_id").where(F.col("n") == F.col("need")).select("view_id", "row_id")
+
+
+def answer(schedule: DataFrame, requests: DataFrame, top_k: int) -> DataFrame:
+    """Pages for every request.  ``schedule`` carries the ten labels, ``no`` and a unique
+    ``row_id``; ``top_k`` is at least the largest requested page end."""
+    per_request = request_views(requests)
+    views = (
+        per_request.select("terms", "sort_label", "descending")
+        .distinct()
+        .withColumn("view_id", F.xxhash64("terms", "sort_label", "descending"))
+    )
+    with_terms = views.where(F.size("terms") > 0)
+    without_terms = views.where(F.size("terms") == 0).select("view_id", "sort_label", "descending")
+    matched = matching_rows(schedule, with_terms).join(with_terms.select("view_id", "sort_label", "descending"), "view_id")
+    # Pair each row with the term-free sort signatures that were requested: at most one per
+    # column and direction plus sheet order.
+    signatures = [
+        F.struct(F.lit(l).alias("sort_label"), F.lit(d).alias("descending"))
+        for l in ["", *SCHEDULE_LABELS]
+        for d in (False, True)
+    ]
+    everything = schedule.select("row_id", F.explode(F.array(*signatures)).alias("s")).select(
+        "row_id", "s.sort_label", "s.descending"
+    ).join(without_terms, ["sort_label", "descending"])
+    pairs = matched.unionByName(everything.select("view_id", "row_id", "sort_label", "descending"))
+    rows = pairs.join(schedule, "row_id")
+    value = _sort_value(F.col("sort_label"))
+    up = F.when(~F.col("descending"), value)
+    down = F.when(F.col("descending"), value)
+    # Rows tied on the sort value and serial number may come in any order; breaking the tie on
+    # the shown columns makes pages reproducible.
+    order = Window.partitionBy("view_id").orderBy(
+        up.asc_nulls_last(),
+        down.desc_nulls_last(),
+        F.col(NO).asc_nulls_last(),
+        *[F.col(label).asc_nulls_last() for label in SCHEDULE_LABELS],
+        F.col("row_id").asc(),
+    )
+    ranked = rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= F.lit(top_k))
+    keyed_requests = per_request.withColumn("view_id", F.xxhash64("terms", "sort_label", "descending"))
+    answered = keyed_requests.join(ranked, "view_id").where(
+        (F.col("position") >= F.col("first")) & (F.col("position") <= F.col("last"))
+    )
+    return answered.select("request_id", F.col("position").cast("long").alias("position"), *SCHEDULE_LABELS)
