@@ -129,3 +129,31 @@ def coassignment_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(names, "component")
         .select("person", F.col("component_name").alias("component"), "size")
     )
+
+
+def recipient_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve recipient spellings into people.
+
+    One row per (recipient cell as stored, name in it): the name as written, its key
+    (titles, case and padding removed), the person it resolves to (the smallest key among
+    keys sharing an e-mail address), the person's most frequent spelling, and the sheet rows
+    carrying that cell.
+    """
+    from attendlens.operators.identity import name_mentions, resolve
+
+    mentions = name_mentions(read_sheet(spark, tables_dir), RECIPIENT, "email_penerima_disposisi")
+    people_of = resolve(mentions)
+    spelled = mentions.join(people_of, "name_key")
+    per_cell = spelled.groupBy("recipient", "name", "name_key", "person_key").agg(F.count(F.lit(1)).alias("rows"))
+    spelling_rank = Window.partitionBy("person_key").orderBy(F.col("__n").desc(), F.col("name").asc())
+    # One row per (person, spelling): the window runs over distinct spellings only.
+    spellings = (
+        spelled.groupBy("person_key", "name")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__r", F.row_number().over(spelling_rank))
+        .where(F.col("__r") == 1)
+        .select("person_key", F.col("name").alias("display_name"))
+    )
+    return per_cell.join(spellings, "person_key").select(
+        "recipient", "name", "name_key", "person_key", "display_name", "rows"
+    )
