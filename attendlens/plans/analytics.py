@@ -110,3 +110,24 @@ def team_rolling_attendance_rate(spark: SparkSession, tables_dir: str, days: int
         F.sum("attended_day").over(trailing).alias("attended"),
     )
     return rolled.withColumn("rate", F.when(F.col("known") > 0, F.col("attended") / F.col("known")))
+
+
+def team_attendance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's attendance rate per meeting month and its change from the team's
+    previous month with meetings, to flag teams whose follow-up is slipping.
+
+    Rows with a parsed start and a non-NULL team count; ``known`` counts the three known
+    statuses and ``attended`` those exactly ``HADIR``; ``rate`` is attended / known (NULL
+    when known is 0); ``change`` is rate minus the previous month's rate (NULL for a team's
+    first month or when either rate is NULL).  The lag runs over one row per (team, month).
+    """
+    timed = with_meeting_times(read_sheet(spark, tables_dir)).where(
+        F.col(TEAM).isNotNull() & F.col("start_ts").isNotNull()
+    )
+    monthly = timed.groupBy(TEAM, F.trunc(F.to_date("start_ts"), "month").alias("month")).agg(
+        F.count_if(is_known_status(F.col(STATUS))).alias("known"),
+        F.count_if(F.col(STATUS) == HADIR).alias("attended"),
+    )
+    rated = monthly.withColumn("rate", F.when(F.col("known") > 0, F.col("attended") / F.col("known")))
+    previous = F.lag("rate").over(Window.partitionBy(TEAM).orderBy("month"))
+    return rated.withColumn("change", F.col("rate") - previous)
