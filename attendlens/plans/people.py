@@ -41,33 +41,37 @@ def recipient_absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame
 def recipient_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People booked into overlapping meetings of different letters.
 
-    Intervals are distinct (person, letter, start, end).  They are expanded into the days
-    they touch and joined on (person, day); a pair is kept only on the day its overlap
-    starts, so it is emitted once.  Only meetings sharing a person and a day are ever
-    compared, never all pairs of a person.
+    Intervals are distinct (person, letter, start, end) with end after start.  Of two
+    overlapping meetings, one starts while the other is running, so each meeting is
+    expanded into the clock hours it covers and joined, on (person, hour), with the meetings
+    that start in that hour.  Candidates are therefore meetings that are already running or
+    starting together, never all pairs of a person's day; each pair is found once, in the
+    hour the later one starts.
     """
     rows = _keyed(spark, tables_dir).where(
         F.col("person").isNotNull() & F.col("letter").isNotNull() & (F.col("end_ts") > F.col("start_ts"))
     )
     spans = rows.select("person", "letter", "start_ts", "end_ts").distinct()
-    # A meeting ending exactly at midnight does not occupy that day.
-    last_day = F.to_date(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
-    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("start_ts"), last_day)))
-    a, b = days.alias("a"), days.alias("b")
-    pairs = a.join(
-        b,
+    hour = F.expr("INTERVAL 1 HOUR")
+    last_hour = F.date_trunc("hour", F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    running = spans.select(
+        "*",
+        F.explode(F.sequence(F.date_trunc("hour", "start_ts").cast("timestamp_ntz"), last_hour, hour)).alias("hour"),
+    ).alias("a")
+    starting = spans.withColumn("hour", F.date_trunc("hour", "start_ts").cast("timestamp_ntz")).alias("b")
+    pairs = running.join(
+        starting,
         (F.col("a.person") == F.col("b.person"))
-        & (F.col("a.day") == F.col("b.day"))
-        & (F.col("a.letter") < F.col("b.letter"))
-        & (F.col("a.start_ts") < F.col("b.end_ts"))
+        & (F.col("a.hour") == F.col("b.hour"))
+        & (F.col("a.letter") != F.col("b.letter"))
+        & (F.col("a.start_ts") <= F.col("b.start_ts"))
         & (F.col("b.start_ts") < F.col("a.end_ts")),
     )
-    overlap_start = F.greatest(F.col("a.start_ts"), F.col("b.start_ts"))
-    found = pairs.where(F.to_date(overlap_start) == F.col("a.day")).select(
+    found = pairs.select(
         F.col("a.person").alias("person"),
-        F.col("a.letter").alias("letter_a"),
-        F.col("b.letter").alias("letter_b"),
-        overlap_start.alias("overlap_start"),
+        F.least(F.col("a.letter"), F.col("b.letter")).alias("letter_a"),
+        F.greatest(F.col("a.letter"), F.col("b.letter")).alias("letter_b"),
+        F.col("b.start_ts").alias("overlap_start"),
         F.least(F.col("a.end_ts"), F.col("b.end_ts")).alias("overlap_end"),
     )
     return found.distinct()
