@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.attendlens.outputDir"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -60,7 +61,7 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
 
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Newest complete version of table ``name``, or None when none was committed."""
-    fs, base = _fs(spark, f"{root.rstrip('/')}/{name}")
+    fs, base = hadoop_fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(base):
         return None
     names = sorted(
@@ -68,7 +69,7 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     )
     for candidate in names:
         if candidate.startswith("v-") and fs.exists(
-            _fs(spark, f"{base.toString()}/{candidate}/_SUCCESS")[1]
+            hadoop_fs(spark, f"{base.toString()}/{candidate}/_SUCCESS")[1]
         ):
             return f"{base.toString()}/{candidate}"
     return None

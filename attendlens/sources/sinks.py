@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attendlens.sources.outputs import _fs
+from attendlens.sources.outputs import hadoop_fs
 
 
 def write_single_csv(spark: SparkSession, df: DataFrame, folder: str, file_name: str) -> str:
@@ -28,12 +28,12 @@ def write_single_csv(spark: SparkSession, df: DataFrame, folder: str, file_name:
         .option("lineSep", "\n")
         .csv(staging)
     )
-    fs, staged = _fs(spark, staging)
+    fs, staged = hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
     target = f"{folder.rstrip('/')}/{file_name}"
-    _, target_path = _fs(spark, target)
+    _, target_path = hadoop_fs(spark, target)
     if not fs.rename(parts[0], target_path):
         raise RuntimeError(f"could not move the CSV to {target}")
     fs.delete(staged, True)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attendlens.operators.edits import apply_winning_edits, edit_rejects, winning_edits
 from attendlens.schema import NO, SHEET_COLUMNS, STATUS, TEAM
-from attendlens.sources.outputs import _fs
+from attendlens.sources.outputs import hadoop_fs
 from attendlens.streaming.batches import read_batches, write_batch
 
 EDIT_SCHEMA = T.StructType(
@@ -108,7 +108,7 @@ def edits_batch(spark: SparkSession, state_dir: str, sheet: DataFrame, batch: Da
 def write_base_counts(spark: SparkSession, state_dir: str, sheet: DataFrame) -> None:
     """Counts of the unedited sheet, the starting point of the count deltas."""
     path = f"{state_dir.rstrip('/')}/base_counts"
-    fs, hpath = _fs(spark, path + "/_SUCCESS")
+    fs, hpath = hadoop_fs(spark, path + "/_SUCCESS")
     if not fs.exists(hpath):
         _pair_counts(sheet, 1).write.mode("overwrite").parquet(path)
 
