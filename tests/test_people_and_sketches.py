@@ -192,3 +192,34 @@ def test_topics_cover_every_document(spark, small):
     topics = models.minutes_topic_clusters(spark, small, topics=4).collect()
     assert len(topics) == docs
     assert {t.topic for t in topics} <= set(range(4))
+
+
+def test_identity_resolution_on_made_up_names(spark, tmp_path):
+    from attendlens.schema import SHEET_COLUMNS, SHEET_SCHEMA
+
+    # Made-up recipients and addresses: spellings of one person, a joined cell and a namesake
+    # linked only through a shared address.
+    people_rows = [
+        ("Drs. Budi Santoso, M.Si.", "budi@kantor.example"),
+        ("budi  santoso ", "BUDI@kantor.example"),
+        ("Ir. Budi Santoso", None),
+        ("Budi S.", "budi@kantor.example"),
+        ("Sari Dewi; Budi Santoso", "sari@kantor.example"),
+        ("Sari Dewi", "-"),
+        ("Tono", "tono@kantor.example"),
+    ]
+    rows = []
+    for i, (name, email) in enumerate(people_rows, 1):
+        values = dict.fromkeys(SHEET_COLUMNS)
+        values.update(no=i, penerima_disposisi=name, email_penerima_disposisi=email)
+        rows.append(tuple(values[c] for c in SHEET_COLUMNS))
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, SHEET_SCHEMA).coalesce(1).write.parquet(f"{folder}/disposition_log.parquet")
+    got = {(r.recipient, r.name): r.person_key for r in people.recipient_identity_resolution(spark, folder).collect()}
+    assert got[("Drs. Budi Santoso, M.Si.", "Drs. Budi Santoso, M.Si.")] == "budi s."
+    assert got[("budi  santoso ", "budi  santoso")] == "budi s."
+    assert got[("Ir. Budi Santoso", "Ir. Budi Santoso")] == "budi s."
+    assert got[("Sari Dewi; Budi Santoso", "Budi Santoso")] == "budi s."
+    assert got[("Sari Dewi; Budi Santoso", "Sari Dewi")] == "sari dewi"
+    assert got[("Sari Dewi", "Sari Dewi")] == "sari dewi"
+    assert got[("Tono", "Tono")] == "tono"
