@@ -36,6 +36,11 @@ def write_single_csv(spark: SparkSession, df: DataFrame, folder: str, file_name:
     _, target_path = hadoop_fs(spark, target)
     if not fs.rename(parts[0], target_path):
         raise RuntimeError(f"could not move the CSV to {target}")
+    # A local checksummed file system moves its hidden checksum file along; it was written by
+    # this call, so it goes, leaving the one file users download.
+    _, sidecar = hadoop_fs(spark, f"{folder.rstrip('/')}/.{file_name}.crc")
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
     fs.delete(staged, True)
     return target
 
