@@ -29,7 +29,7 @@ from attendlens.schema import (
     STATUS,
     TEAM,
 )
-from attendlens.sources.outputs import new_run_root, write_table
+from attendlens.sources.outputs import new_run_root, replace_table, write_table
 from attendlens.sources.tables import read_sheet
 
 
@@ -169,14 +169,16 @@ def row_flags(sheet: DataFrame) -> DataFrame:
 def sheet_row_validation(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """Flag every row for the problems the reports are sensitive to.
 
-    Rows with any flag are written, whole and with their flags, to the quarantine table
-    ``sheet_quarantine``.
+    The flagged sheet (17 columns and 9 flags) is written once as ``sheet_row_flags``; rows
+    with any flag are then copied from that table to the quarantine table
+    ``sheet_quarantine``, so the flags are computed a single time.
     """
-    flagged = row_flags(read_sheet(spark, tables_dir))
+    flagged = row_flags(read_sheet(spark, tables_dir)).select(*SHEET_COLUMNS, *VALIDATION_FLAGS)
     if write:
+        root = new_run_root(spark, "sheet_row_validation")
+        flagged = replace_table(spark, flagged, root, "sheet_row_flags")
         any_flag = F.lit(False)
         for f in VALIDATION_FLAGS:
             any_flag = any_flag | F.col(f)
-        root = new_run_root(spark, "sheet_row_validation")
-        write_table(flagged.where(any_flag).select(*SHEET_COLUMNS, *VALIDATION_FLAGS), root, "sheet_quarantine")
+        write_table(flagged.where(any_flag), root, "sheet_quarantine")
     return flagged.select(NO, *VALIDATION_FLAGS)
