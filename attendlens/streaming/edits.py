@@ -71,9 +71,28 @@ def _pair_counts(rows: DataFrame, sign: int) -> DataFrame:
     return rows.groupBy(TEAM, STATUS).agg((F.count(F.lit(1)) * sign).alias("Jumlah"))
 
 
+# Every this many batches the best winners so far are written as one snapshot, so a batch
+# reads the latest snapshot plus the few batch logs after it instead of the whole history.
+SNAPSHOT_EVERY = 10
+
+
+def winners_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Best winner per cell over every batch numbered below ``batch_id``."""
+    snapshot_id = ((batch_id - 1) // SNAPSHOT_EVERY) * SNAPSHOT_EVERY if batch_id > 0 else -1
+    if snapshot_id >= SNAPSHOT_EVERY:
+        base = read_batches(spark, state_dir, "winner_snapshots", WINNER_SCHEMA).where(
+            F.col("batch") == F.lit(snapshot_id)
+        )
+        logs = read_batches(spark, state_dir, "winners", WINNER_SCHEMA, before=batch_id).where(
+            F.col("batch") > F.lit(snapshot_id)
+        )
+        return best_winners(base.unionByName(logs).drop("batch"))
+    return best_winners(read_batches(spark, state_dir, "winners", WINNER_SCHEMA, before=batch_id).drop("batch"))
+
+
 def edits_batch(spark: SparkSession, state_dir: str, sheet: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of raw edits (idempotent for a given ``batch_id``)."""
-    earlier = best_winners(read_batches(spark, state_dir, "winners", WINNER_SCHEMA, before=batch_id).drop("batch"))
+    earlier = winners_before(spark, state_dir, batch_id)
     candidates = winning_edits(batch)
     prior = earlier.select(
         NO, "column", F.struct("edited_at", "edit_id", "new_value").alias("__prior")
@@ -103,6 +122,9 @@ def edits_batch(spark: SparkSession, state_dir: str, sheet: DataFrame, batch: Da
         .where(F.col("Jumlah") != 0)
     )
     write_batch(deltas, state_dir, "count_deltas", batch_id)
+    if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        # Snapshot covering batches 0..batch_id inclusive, written after the batch's own log.
+        write_batch(best_winners(earlier.unionByName(written)), state_dir, "winner_snapshots", batch_id)
 
 
 def write_base_counts(spark: SparkSession, state_dir: str, sheet: DataFrame) -> None:
@@ -140,6 +162,7 @@ def start_edit_stream(
 def current_sheet(spark: SparkSession, state_dir: str, sheet: DataFrame) -> DataFrame:
     """The base sheet with every edit merged so far."""
     winners = best_winners(read_batches(spark, state_dir, "winners", WINNER_SCHEMA).drop("batch"))
+    # Reading every batch log is exact whatever the snapshots; snapshots only speed up batches.
     return apply_winning_edits(sheet, winners).select(*SHEET_COLUMNS)
 
 

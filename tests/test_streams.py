@@ -90,3 +90,20 @@ def test_count_stream_restarts_without_double_counting(spark, medium):
     expected = rows(sheet.groupBy("timkerja_penerima_disposisi", "kehadiran_penerima_disposisi").count())
     assert got == expected
     assert os.path.isdir(os.path.join(state, "_checkpoint"))
+
+
+def test_edit_stream_with_snapshots_equals_batch_merge(spark, medium, monkeypatch):
+    sheet = read_sheet(spark, medium)
+    edits = read_table(spark, medium, "cell_edits")
+    monkeypatch.setattr(edit_stream, "SNAPSHOT_EVERY", 2)
+    source = tempfile.mkdtemp(prefix="attendlens-src-")
+    state = tempfile.mkdtemp(prefix="attendlens-state-")
+    for k in range(5):
+        deliver(edits.where(F.col("edit_id") % 5 == k), source, "cell_edits", k)
+    query = edit_stream.start_edit_stream(spark, source, sheet, state, file_pattern="cell_edits*.parquet", files_per_batch=1)
+    query.awaitTermination()
+    assert os.path.isdir(os.path.join(state, "winner_snapshots", "batch=2"))
+    assert rows(edit_stream.current_sheet(spark, state, sheet)) == rows(apply_edits(sheet, edits))
+    counts = edit_stream.current_counts(spark, state)
+    merged = apply_edits(sheet, edits).groupBy("timkerja_penerima_disposisi", "kehadiran_penerima_disposisi").count()
+    assert Counter((r[0], r[1], r[2]) for r in counts.collect()) == rows(merged)
