@@ -167,3 +167,10 @@ def test_validation_flags(spark, tables):
     assert flags[9].end_before_start and flags[9].missing_team and flags[9].missing_recipient
     assert flags[6].missing_status
     assert not any(r.repeated for r in flags.values())
+
+
+def test_team_events_numbered_within_selection(spark, tables):
+    events = dashboard.team_calendar_events(spark, tables, ["Humas"]).collect()
+    got = sorted((int(e.id), e.start) for e in events)
+    assert got == [(1, "2025-03-04T07:15:00"), (2, "2025-04-06T00:00:00"), (3, None)]
+    assert dashboard.team_calendar_events(spark, tables, []).count() == 0

@@ -90,3 +90,19 @@ def test_numbering_is_gap_free_under_any_partitioning(spark):
         ordered = sorted(numbered, key=lambda r: r.row_id)
         keys = [((r.a is None), r.a or 0, r.b) for r in ordered]
         assert keys == sorted(keys)
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.text(alphabet="abAB%_ é", max_size=6)), min_size=1, max_size=15),
+    st.text(alphabet="abAB%_ é", max_size=3),
+)
+def test_search_is_literal_case_insensitive_substring(spark, values, term):
+    from attendlens.operators.schedule import search_predicate
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, Hal string")
+    kept = sorted(r.i for r in df.where(search_predicate({"Hal": term})).collect())
+    expected = [
+        i for i, v in enumerate(values) if term == "" or (v is not None and term.lower() in v.lower())
+    ]
+    assert kept == expected
