@@ -174,3 +174,17 @@ def test_team_events_numbered_within_selection(spark, tables):
     got = sorted((int(e.id), e.start) for e in events)
     assert got == [(1, "2025-03-04T07:15:00"), (2, "2025-04-06T00:00:00"), (3, None)]
     assert dashboard.team_calendar_events(spark, tables, []).count() == 0
+
+
+def test_deep_pages_equal_top_k_pages(spark, medium, monkeypatch):
+    from attendlens.operators import schedule
+    from attendlens.sources.tables import read_sheet
+
+    shown = schedule.schedule_rows(read_sheet(spark, medium))
+    near = [tuple(r) for r in schedule.sort_page(shown, "Asal_Naskah", True, page=7, page_size=25).collect()]
+    monkeypatch.setattr(schedule, "TOP_K_PAGE_LIMIT", 10)
+    deep = [tuple(r) for r in schedule.sort_page(shown, "Asal_Naskah", True, page=7, page_size=25).collect()]
+    assert [r[0] for r in near] == list(range(176, 201))
+    assert [r[0] for r in deep] == [r[0] for r in near]
+    # Rows tied on the sort value and serial number may swap; the shown values agree.
+    assert [r[3] for r in deep] == [r[3] for r in near]
