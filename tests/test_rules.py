@@ -106,3 +106,17 @@ def test_search_is_literal_case_insensitive_substring(spark, values, term):
         i for i, v in enumerate(values) if term == "" or (v is not None and term.lower() in v.lower())
     ]
     assert kept == expected
+
+
+def test_utc_months_ignore_session_zone(spark, small):
+    from collections import Counter
+
+    from attendlens.plans import edits
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    for zone in ("UTC", "America/New_York", "Asia/Jakarta"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seen.append(Counter(tuple(r) for r in edits.edit_activity_by_editor(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
