@@ -120,3 +120,17 @@ def test_utc_months_ignore_session_zone(spark, small):
         seen.append(Counter(tuple(r) for r in edits.edit_activity_by_editor(spark, small).collect()))
     spark.conf.set("spark.sql.session.timeZone", before)
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_calendar_requests_ignore_session_zone(spark, small):
+    from collections import Counter
+
+    from attendlens.plans import requests
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    for zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seen.append(Counter(tuple(r) for r in requests.calendar_request_month_views(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
