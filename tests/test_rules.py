@@ -134,3 +134,30 @@ def test_calendar_requests_ignore_session_zone(spark, small):
         seen.append(Counter(tuple(r) for r in requests.calendar_request_month_views(spark, small).collect()))
     spark.conf.set("spark.sql.session.timeZone", before)
     assert seen[0] == seen[1] == seen[2]
+
+
+def _under_zones(spark, build, zones=("UTC", "America/New_York")):
+    from collections import Counter
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    for zone in zones:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seen.append(Counter(tuple(r) for r in build().collect()))
+    spark.conf.set("spark.sql.session.timeZone", before)
+    return seen
+
+
+def test_time_derived_jobs_ignore_session_zone(spark, small):
+    from attendlens.plans import analytics, people
+
+    for job in (
+        analytics.meeting_start_heatmap,
+        analytics.team_monthly_attendance,
+        analytics.meeting_duration_stats,
+        analytics.team_rolling_attendance_rate,
+        people.recipient_double_bookings,
+        people.upcoming_meetings_per_recipient,
+    ):
+        first, second = _under_zones(spark, lambda: job(spark, small))
+        assert first == second, job.__name__
