@@ -16,6 +16,7 @@ gives an empty manifest.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -29,46 +30,84 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from attendlens.llm.frames import saved
-from attendlens.llm.wordarrays import text_slices
+from attendlens.llm.wordarrays import Texts, text_slices, texts_of, words_of
 from attendlens.sources.outputs import new_run_root
 
 BATCH_SEQUENCES = 256
 #: Words whose ids a task remembers; beyond it, it starts afresh.
 REMEMBERED_WORDS = 1_000_000
-_PROBE = "It's 12 o'clock,  said\tAnna\nto <b>Zoë</b>."
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[list(range(ord("A"), ord("Z") + 1))] += 32
+#: Texts that show whether a tokenizer works word by word.
+_PROBES = ("It's 12 o'clock,  said\tAnna\nto <b>Zoë</b>.", "WE'LL see... (Really?!) 3.5%, don't'", "a, B; c' 'Tis ***")
 _MANIFEST = "part int, file string, doc_ids array<long>, lengths array<long>"
 
 
 class Encoder:
     """Ids of whole texts, without special tokens around them.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after another,
-    and each different word is encoded once.
+    If the tokenizer drops white space, ignores case and cuts words before closing marks, the
+    ids of a text are those of its words one after another, without regard to case, and those
+    of a word are the ids of its stem and of its closing marks.  Then each different stem is
+    encoded once, and words are looked up by their 64-bit hashes for many texts at a time.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[bytes, np.ndarray] = {}
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.by_word = self._whole(_PROBE).tolist() == np.concatenate([self._whole(x) for x in _PROBE.split()]).tolist()
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        if not self.by_word:
-            yield from (self._whole(x or "") for x in texts)
-            return
-        split = [(x or "").encode().split() for x in texts]
-        new = list({word for words in split for word in words if word not in self.words})
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {}, list({word for words in split for word in words})
+        self._forget()
+        whole = [self._whole(x).tolist() for x in _PROBES]
+        self.by_word = whole == [x.tolist() for x in self._by_word(pa.array(_PROBES))]
+
+    def _forget(self) -> None:
+        """Start with no known words: ``hashes`` is sorted, ``places`` tells where the ids of
+        each are in ``ids``, from ``starts`` on."""
+        self.stems: dict[bytes, bytes] = {}
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.starts = np.zeros(0, self.dtype), np.zeros(1, np.int64)
+
+    def _whole(self, text: str | None) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, self.dtype)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        return self._by_word(texts) if self.by_word else [self._whole(x) for x in texts.to_pylist()]
+
+    def _by_word(self, column: pa.Array) -> list[np.ndarray]:
+        texts = texts_of(column)
+        data = _SMALL[texts.data]
+        words = words_of(Texts(data, texts.offsets))
+        different, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(different) > REMEMBERED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, different)
+        new = np.ones(len(different), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != different[inside]
+        if new.any():
+            raw = data.tobytes()
+            found = self._encode_words([raw[a:b] for a, b in zip(words.starts[first[new]], words.ends[first[new]])])
+            self.hashes = np.insert(self.hashes, at[new], different[new])
+            self.places = np.insert(self.places, at[new], len(self.starts) - 1 + np.arange(len(found)))
+            ends = np.cumsum([len(x) // self.ids.itemsize for x in found]) + self.starts[-1]
+            self.starts = np.concatenate([self.starts, ends])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), self.dtype)])
+        place = self.places[np.searchsorted(self.hashes, different)][which]
+        begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
+        reached = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(begin - reached[:-1], length) + np.arange(reached[-1])]
+        edges = reached[words.rows]
+        return [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        stems = [word.rstrip(_MARKS) or word for word in words]
+        marks = [word[len(stem) :] for word, stem in zip(words, stems)]
+        new = list({*stems, *marks}.difference(self.stems))
         for start in range(0, len(new), 1000):
             some = new[start : start + 1000]
             found = self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
-            self.words.update((word, np.array(x.ids, self.dtype).tobytes()) for word, x in zip(some, found))
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
+            self.stems.update((stem, np.array(x.ids, self.dtype).tobytes()) for stem, x in zip(some, found))
+        return [self.stems[stem] + self.stems[mark] for stem, mark in zip(stems, marks)]
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -78,6 +117,8 @@ def _encoder(definition: str) -> Encoder:
     """One encoder for all tasks that a Python worker runs with a tokenizer."""
     key = zlib.crc32(definition.encode())
     if key not in _ENCODERS:
+        # Spark runs one task a core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _ENCODERS.clear()
         _ENCODERS[key] = Encoder(definition)
     return _ENCODERS[key]
@@ -144,7 +185,7 @@ def write_token_files(
                 store.create_dir(base, recursive=True)
                 sink = store.open_output_stream(f"{base}/{name}")
                 writer = _SequenceWriter(sink, sequence_length, encoder.dtype)
-            for found in encoder.encode(some.column("text").to_pylist()):
+            for found in encoder.encode(some.column("text")):
                 writer.add(np.append(found, encoder.dtype(end_id)))
                 lengths.append(len(found) + 1)
             ids.extend(some.column("id").to_pylist())
