@@ -142,8 +142,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", similarit
     sketched = saved(sketched.groupBy("node").agg(F.first("sketch").alias("sketch")))
     pairs = saved(_with_both(_candidates(sketched), sketched, "sketch").mapInArrow(_agreeing(similarity - SLACK), "u long, v long"))
     wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    sets = texts.join(wanted, "node", "left_semi").mapInArrow(_set_batches, "node long, shingles binary")
-    sets = saved(sets.groupBy("node").agg(F.first("shingles").alias("shingles")))
+    different = texts.groupBy("node").agg(F.first("text").alias("text"))
+    sets = saved(different.join(wanted, "node", "left_semi").mapInArrow(_set_batches, "node long, shingles binary"))
     links = _with_both(pairs, sets, "shingles").mapInArrow(_similar(similarity), "u long, v long")
     component = star_components(links)
 
