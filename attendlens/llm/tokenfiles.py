@@ -35,7 +35,7 @@ from attendlens.sources.outputs import new_run_root
 
 BATCH_SEQUENCES = 256
 #: Words whose ids a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 _MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[list(range(ord("A"), ord("Z") + 1))] += 32

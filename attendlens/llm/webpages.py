@@ -5,8 +5,8 @@ scan finds the contiguous stretch with the highest total: the content.  Weights
 log-odds of being inside the content, counted by Spark over all pages that label it themselves
 with one ``<article>`` or ``<main>`` element; they then also serve pages without such a label.
 
-Elements that are never content (menus, headers, footers, sidebars, forms, scripts, adverts,
-notices, comments) count against a stretch and their text is left out even inside it.
+The text of elements that are never content (menus, headers, footers, sidebars, forms, scripts,
+adverts, notices, comments) is left out, also inside the stretch.
 
 Defined results for odd rows: null and empty pages and pages without words give an empty text;
 unclosed elements end where the page does, except those that would be left out, of which only
@@ -47,6 +47,8 @@ _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?a-zA-Z][^>]*>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD, OTHER = "word", "other"
+#: Weight of the tags that label content, so that a stretch hardly ever crosses them.
+LABEL_WEIGHT = -100.0
 
 
 class Page:
@@ -85,12 +87,13 @@ class Page:
         return None
 
     def features(self) -> Iterator[tuple[str, int, int]]:
-        """(feature, number, text or tag place) in page order; left-out words are tags."""
+        """(feature, number, text or tag place) in page order, without what is inside left-out
+        elements: an advert between two paragraphs does not part them."""
         for place, text in enumerate(self.texts):
-            words = len(text.split())
+            words = 0 if self.left_out[place] else len(text.split())
             if words:
-                yield (OTHER if self.left_out[place] else WORD), words, place
-            if place < len(self.names):
+                yield WORD, words, place
+            if place < len(self.names) and not (self.left_out[place] and self.left_out[place + 1]):
                 name = self.names[place]
                 yield (name if name in BLOCKS or name in LEFT_OUT or name in INLINE else OTHER), 1, place
 
@@ -133,14 +136,14 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fit_weights(pages: DataFrame) -> dict[str, float]:
     """Weights of words and tags from all labelled ``pages`` (html): a word scores 1, tags score
-    between -10 and -0.1."""
+    between -10 and -0.1, those that label content ``LABEL_WEIGHT``."""
     counted = bare(pages, "html").mapInArrow(_count_features, "feature string, inside long, outside long")
     # As many rows as there are elements in the lists above.
     rows = counted.groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     odds = {row["feature"]: float(np.log((row["inside"] + 1) / (row["outside"] + 1))) for row in rows}
     word = max(odds.get(WORD, 1.0), 1.0)
     weights = {name: min(-0.1, max(-10.0, value / word)) for name, value in odds.items() if name != WORD}
-    return {OTHER: -1.0} | weights | {WORD: 1.0}
+    return {OTHER: -1.0} | weights | {WORD: 1.0, "article": LABEL_WEIGHT, "main": LABEL_WEIGHT}
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
