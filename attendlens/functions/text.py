@@ -65,7 +65,7 @@ def normalise_column_name(name: Column) -> Column:
 def _latin_fold_table() -> tuple[str, str]:
     """Accented Latin letters and their base ASCII letter, derived from Unicode decomposition."""
     source, target = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -78,8 +78,14 @@ _FOLD_FROM, _FOLD_TO = _latin_fold_table()
 
 
 def fold_accents(text: Column) -> Column:
-    """Replace accented Latin letters (é, Ñ, ş, ...) with their base ASCII letter."""
-    return F.translate(text, _FOLD_FROM, _FOLD_TO)
+    """Replace accented Latin letters (é, Ñ, ş, ế, ...) with their base ASCII letter, also where
+    the accents are separate combining marks."""
+    return F.translate(F.regexp_replace(text, r"[\u0300-\u036F]+", ""), _FOLD_FROM, _FOLD_TO)
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character: Σ is always σ, and İ is a plain i."""
+    return F.lower(F.translate(text, "Σİ", "σi"))
 
 
 def snake_case(label: Column) -> Column:
