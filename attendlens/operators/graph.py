@@ -47,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalised(spokes.unionByName(centre))
 
 
-def star_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def star_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``edges`` (u, v: BIGINT).
 
     ``component`` is the smallest node of the node's connected component.
@@ -55,7 +55,7 @@ def star_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     current = _normalised(edges).checkpoint(eager=True)
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         # Checkpointing each half-round keeps every plan small: a star step refers to its
         # input several times, so unchecked plans grow geometrically round after round.
         widened = _large_star(current).checkpoint(eager=True)
@@ -65,8 +65,6 @@ def star_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             current = nxt
             break
         current, size = nxt, nxt_size
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Each component is now a star: every edge joins a node to its component's smallest node.
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

@@ -3,7 +3,8 @@
 A recipient cell may hold one name or several joined by ``;``, with academic titles
 (``Drs.``, ``dr.``, ``Ir.`` before the name; ``, M.Si.``, ``, S.Kom.`` after it), odd case and
 padding.  Each name is reduced to a key: titles removed, white space squashed, lower case.
-Keys that share an e-mail address are the same person: keys and addresses form a graph and
+Keys that share an e-mail address and have the same initials are the same person (``budi s.`` and
+``budi santoso``); other people may share an office mailbox.  Keys and addresses form a graph and
 its connected components are the people.
 """
 
@@ -16,9 +17,8 @@ from attendlens.functions.text import blank_to_null, squash_spaces, strip_spaces
 from attendlens.operators.graph import star_components
 from attendlens.operators.numbering import number_rows
 
-# Titles written before a name: short words ending in a full stop (Dr., dr., Drs., Dra.,
-# Ir., Prof., H., Hj.).
-LEADING_TITLE = r"^(?:(?:[A-Za-z]{1,4}\.)\s*)+"
+# Titles written before a name; other short words with a full stop are initials.
+LEADING_TITLE = r"^(?i:(?:dr|drg|drs|dra|ir|prof|h|hj)\.\s*)+"
 # Degrees written after a name follow its first comma (", M.Si.", ", S.Kom., M.M.").
 TRAILING_DEGREES = r",.*$"
 
@@ -53,9 +53,10 @@ def resolve(mentions: DataFrame) -> DataFrame:
     """Map every name key to a person: the smallest key linked to it through shared e-mails."""
     keys = mentions.select("name_key").distinct()
     ids = number_rows(keys, [F.col("name_key").asc()], id_col="node")
-    links = mentions.where(F.col("email").isNotNull()).select("name_key", "email").distinct()
-    hubs = links.join(ids, "name_key").groupBy("email").agg(F.min("node").alias("hub"))
-    edges = links.join(ids, "name_key").join(hubs, "email").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    initials = F.regexp_replace("name_key", r"(\S)\S*", "$1").alias("initials")
+    links = mentions.where(F.col("email").isNotNull()).select("name_key", "email", initials).distinct()
+    hubs = links.join(ids, "name_key").groupBy("email", "initials").agg(F.min("node").alias("hub"))
+    edges = links.join(ids, "name_key").join(hubs, ["email", "initials"]).select(F.col("node").alias("u"), F.col("hub").alias("v"))
     components = star_components(edges)
     resolved = ids.join(components, "node", "left").withColumn("component", F.coalesce(F.col("component"), F.col("node")))
     names = ids.select(F.col("node").alias("component"), F.col("name_key").alias("person_key"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attendlens.functions.text import simple_lower
 from attendlens.schema import NO, SCHEDULE_COLUMNS, SCHEDULE_LABELS
 
 LABEL_OF = dict(SCHEDULE_COLUMNS)
@@ -32,7 +33,7 @@ def request_views(requests: DataFrame) -> DataFrame:
     and ``last`` bound the requested positions.
     """
     pairs = [
-        F.struct(F.lit(label).alias("label"), F.lower(F.col(f"search.{column}")).alias("term"))
+        F.struct(F.lit(label).alias("label"), simple_lower(F.col(f"search.{column}")).alias("term"))
         for column, label in SCHEDULE_COLUMNS
     ]
     terms = F.array_sort(F.filter(F.array(*pairs), lambda p: p["term"].isNotNull() & (p["term"] != "")))
@@ -78,7 +79,7 @@ def _automaton_hits(schedule: DataFrame, needed: DataFrame) -> DataFrame | None:
     for row in needed.select("label", "term").collect():
         by_label.setdefault(row.label, []).append(row.term)
     labels = sorted(by_label)
-    cells = schedule.select("row_id", *[F.lower(F.col(l)).alias(l) for l in labels])
+    cells = schedule.select("row_id", *[simple_lower(F.col(l)).alias(l) for l in labels])
 
     def scan(batches):
         import pandas as pd
@@ -110,7 +111,7 @@ def _index_hits(schedule: DataFrame, needed: DataFrame) -> DataFrame:
     lengths = needed.select("label", "len").distinct()
     cells = schedule.select(
         "row_id",
-        F.explode(F.array(*[F.struct(F.lit(l).alias("label"), F.lower(F.col(l)).alias("v")) for l in SCHEDULE_LABELS])).alias("c"),
+        F.explode(F.array(*[F.struct(F.lit(l).alias("label"), simple_lower(F.col(l)).alias("v")) for l in SCHEDULE_LABELS])).alias("c"),
     ).select("row_id", "c.label", "c.v").where(F.col("v").isNotNull())
     sized = cells.join(lengths, "label").where(F.length("v") >= F.col("len"))
     pieces = sized.select(

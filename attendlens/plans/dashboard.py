@@ -169,9 +169,11 @@ def schedule_sort_page(
     descending: bool = True,
     page: int = 0,
     page_size: int = 10,
+    terms: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
-    """One page of the schedule sorted by a column; by default the ten latest meetings."""
-    rows = schedule.schedule_rows(read_sheet(spark, tables_dir))
+    """One page of the schedule rows that match ``terms``, sorted by a column; by default the
+    ten latest of all meetings."""
+    rows = schedule.search(schedule.schedule_rows(read_sheet(spark, tables_dir)), terms or {})
     return schedule.sort_page(rows, sort_column, descending, page, page_size)
 
 

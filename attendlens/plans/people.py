@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attendlens.functions.text import is_known_status, letter_key, person_key
@@ -43,27 +43,32 @@ def recipient_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
     """People booked into overlapping meetings of different letters.
 
     Intervals are distinct (person, letter, start, end) with end after start.  Of two
-    overlapping meetings, one starts while the other is running, so each meeting is
-    expanded into the clock hours it covers and joined, on (person, hour), with the meetings
-    that start in that hour.  Candidates are therefore meetings that are already running or
-    starting together, never all pairs of a person's day; each pair is found once, in the
-    hour the later one starts.
+    overlapping meetings, one starts while the other is running.  Each meeting is filed under
+    the buckets it covers, whose size in hours is the power of two that fits its length, so
+    it needs two at most however long it is.  Each start is looked up once for every bucket
+    size that the person's meetings have.  Candidates are therefore meetings that run around
+    the start, never all pairs of a person's meetings.
     """
     rows = _keyed(spark, tables_dir).where(
         F.col("person").isNotNull() & F.col("letter").isNotNull() & (F.col("end_ts") > F.col("start_ts"))
     )
     spans = rows.select("person", "letter", "start_ts", "end_ts").distinct()
-    hour = F.expr("INTERVAL 1 HOUR")
-    last_hour = F.date_trunc("hour", F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
-    running = spans.select(
-        "*",
-        F.explode(F.sequence(F.date_trunc("hour", "start_ts").cast("timestamp_ntz"), last_hour, hour)).alias("hour"),
-    ).alias("a")
-    starting = spans.withColumn("hour", F.date_trunc("hour", "start_ts").cast("timestamp_ntz")).alias("b")
+
+    def hour(moment: Column) -> Column:
+        return F.unix_date(moment.cast("date")) * 24 + F.hour(moment)
+
+    started, ended = hour(F.col("start_ts")), hour(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    sized = spans.withColumn("level", F.ceil(F.log2(F.greatest(F.lit(1), ended - started + 1))).cast("int"))
+    width = F.pow(F.lit(2), F.col("level"))
+    buckets = F.array_distinct(F.array(F.floor(started / width), F.floor(ended / width)))
+    running = sized.withColumn("bucket", F.explode(buckets)).alias("a")
+    levels = sized.select("person", "level").distinct()
+    starting = spans.join(levels, "person").withColumn("bucket", F.floor(started / width)).alias("b")
     pairs = running.join(
         starting,
         (F.col("a.person") == F.col("b.person"))
-        & (F.col("a.hour") == F.col("b.hour"))
+        & (F.col("a.level") == F.col("b.level"))
+        & (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.letter") != F.col("b.letter"))
         & (F.col("a.start_ts") <= F.col("b.start_ts"))
         & (F.col("b.start_ts") < F.col("a.end_ts")),

@@ -82,11 +82,6 @@ def filter_by_recipient(
     return keep_selected(read_sheet(spark, tables_dir), RECIPIENT, recipients)
 
 
-def empty_selection_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An empty selection gives no rows, with the sheet's schema."""
-    return keep_selected(read_sheet(spark, tables_dir), TEAM, [])
-
-
 def count_by_team_status(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None) -> DataFrame:
     """Rows per observed (team, status) among selected teams."""
     return summaries.status_counts(keep_selected(read_sheet(spark, tables_dir), TEAM, teams), TEAM)

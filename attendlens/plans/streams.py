@@ -18,6 +18,11 @@ from attendlens.streaming import edits as edit_stream
 from attendlens.streaming import exports as export_stream
 
 
+def delivered(tables_dir: str, table: str) -> str:
+    """Where a stream finds the files of ``table``: single files and folders named after it."""
+    return f"{tables_dir.rstrip('/')}/{table}*.parquet"
+
+
 def _drain(query) -> None:
     """Process everything available now, then stop the query."""
     query.processAllAvailable()
@@ -27,14 +32,14 @@ def _drain(query) -> None:
 def incremental_export_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """One incremental run: append export files delivered since the last run to the sheet table."""
     state = state_dir or new_run_root(spark, "incremental_export_ingest")
-    return export_stream.run_once(spark, tables_dir, state, file_pattern="sheet_exports*.parquet")
+    return export_stream.run_once(spark, delivered(tables_dir, "sheet_exports"), state)
 
 
 def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Continuously load delivered export files; returns the sheet table once caught up."""
     state = state_dir or new_run_root(spark, "stream_sheet_exports")
     query = export_stream.start_export_stream(
-        spark, tables_dir, state, file_pattern="sheet_exports*.parquet", available_now=False, processing_time="1 second"
+        spark, delivered(tables_dir, "sheet_exports"), state, available_now=False, processing_time="1 second"
     )
     _drain(query)
     return export_stream.loaded_rows(spark, state)
@@ -45,7 +50,7 @@ def stream_cell_edits_upsert(spark: SparkSession, tables_dir: str, state_dir: st
     state = state_dir or new_run_root(spark, "stream_cell_edits_upsert")
     sheet = read_sheet(spark, tables_dir)
     query = edit_stream.start_edit_stream(
-        spark, tables_dir, sheet, state, file_pattern="cell_edits*.parquet", available_now=False, processing_time="1 second"
+        spark, delivered(tables_dir, "cell_edits"), sheet, state, available_now=False, processing_time="1 second"
     )
     _drain(query)
     return replace_table(spark, edit_stream.current_sheet(spark, state, sheet), state, "current_sheet")
@@ -56,7 +61,7 @@ def stream_edited_status_counts(spark: SparkSession, tables_dir: str, state_dir:
     state = state_dir or new_run_root(spark, "stream_edited_status_counts")
     sheet = read_sheet(spark, tables_dir)
     query = edit_stream.start_edit_stream(
-        spark, tables_dir, sheet, state, file_pattern="cell_edits*.parquet", available_now=False, processing_time="1 second"
+        spark, delivered(tables_dir, "cell_edits"), sheet, state, available_now=False, processing_time="1 second"
     )
     _drain(query)
     return edit_stream.current_counts(spark, state).select(TEAM, STATUS, "Jumlah", "Total_Disposisi")
@@ -66,7 +71,7 @@ def stream_team_attendance_counts(spark: SparkSession, tables_dir: str, state_di
     """Team and status counts with team totals, updated as sheet rows arrive."""
     state = state_dir or new_run_root(spark, "stream_team_attendance_counts")
     query = count_stream.start_count_stream(
-        spark, tables_dir, state, file_pattern=f"{SHEET_TABLE}*.parquet", available_now=False, processing_time="1 second"
+        spark, delivered(tables_dir, SHEET_TABLE), state, available_now=False, processing_time="1 second"
     )
     _drain(query)
     return count_stream.current_counts(spark, state).select(TEAM, STATUS, "Jumlah", "Total_Disposisi")

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from attendlens.operators.edits import apply_edits
+from attendlens.plans import streams
 from attendlens.sources.exports import parse_exports
 from attendlens.sources.tables import read_sheet, read_table
 from attendlens.streaming import counts as count_stream
@@ -107,3 +108,15 @@ def test_edit_stream_with_snapshots_equals_batch_merge(spark, medium, monkeypatc
     counts = edit_stream.current_counts(spark, state)
     merged = apply_edits(sheet, edits).groupBy("timkerja_penerima_disposisi", "kehadiran_penerima_disposisi").count()
     assert Counter((r[0], r[1], r[2]) for r in counts.collect()) == rows(merged)
+
+
+def test_tables_stored_as_folders(spark, small, tmp_path):
+    """A table that is a folder of several files streams the same rows as a single file."""
+    for name in ("sheet_exports", "cell_edits", "disposition_log"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.incremental_export_ingest, streams.stream_edited_status_counts, streams.stream_team_attendance_counts):
+        expected, got = (Counter(map(tuple, job(spark, folder).drop("file_id", "record").collect())) for folder in (small, str(tmp_path)))
+        assert expected and got == expected
+    state = str(tmp_path / "state")
+    first = streams.stream_team_attendance_counts(spark, str(tmp_path), state).collect()
+    assert Counter(first) == Counter(streams.stream_team_attendance_counts(spark, str(tmp_path), state).collect())
