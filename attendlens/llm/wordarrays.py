@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -52,6 +52,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, filled, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow holds on to freed memory, which a long-lived Python worker would never return.
+        pa.default_memory_pool().release_unused()
 
 
 def texts_of(column: pa.Array) -> Texts:
