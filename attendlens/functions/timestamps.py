@@ -22,23 +22,26 @@ from pyspark.sql import functions as F
 
 # Shape a cleaned time must have before it is cast.
 VALID_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?$"
-MONTH_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})"
+YEAR_LAST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})"
 # White-space characters stripped from both ends of a time (space, tab, line breaks).
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 
-def clean_time_text(text: Column) -> Column:
-    """Rewrite a sheet time into ISO shape (steps 1-3 of the rule); no validation yet."""
+def clean_time_text(text: Column, day_first: bool = False) -> Column:
+    """Rewrite a sheet time into ISO shape (steps 1-3 of the rule); no validation yet.
+
+    ``day_first`` reads a date that ends in the year as day-month-year.
+    """
     trimmed = F.trim(text, F.lit(WHITE_SPACE))
     with_t = F.translate(trimmed, " ", "T")
     padded = F.regexp_replace(with_t, r"T(\d):", "T0$1:")
     dashed = F.translate(padded, "/", "-")
-    return F.regexp_replace(dashed, MONTH_FIRST_PATTERN, "$3-$1-$2")
+    return F.regexp_replace(dashed, YEAR_LAST_PATTERN, "$3-$2-$1" if day_first else "$3-$1-$2")
 
 
-def parse_meeting_time(text: Column) -> Column:
+def parse_meeting_time(text: Column, day_first: bool = False) -> Column:
     """Parse a sheet time into TIMESTAMP_NTZ; NULL when the text does not follow the rule."""
-    cleaned = clean_time_text(text)
+    cleaned = clean_time_text(text, day_first)
     return F.when(
         cleaned.rlike(VALID_TIME_PATTERN), cleaned.try_cast("timestamp_ntz")
     ).otherwise(F.lit(None).cast("timestamp_ntz"))

@@ -122,6 +122,8 @@ def requested_month_views(events: DataFrame, anchors: DataFrame) -> DataFrame:
     ``anchors`` holds ``request_id`` and ``anchor`` (DATE).  Each request is expanded into its
     42 grid days and joined with the events' covered days on the day, an equi-join that
     Spark shuffles on the day (or broadcasts when adaptive execution finds a side small).
+    Events are first clipped to the days between the first and the last requested grid day,
+    so a mistyped end far in the future adds no rows.
     """
     grid = anchors.select(
         "request_id",
@@ -129,7 +131,8 @@ def requested_month_views(events: DataFrame, anchors: DataFrame) -> DataFrame:
             F.sequence(grid_start(F.col("anchor")), F.date_add(grid_start(F.col("anchor")), GRID_DAYS - 1))
         ).alias("day"),
     )
-    days = covered_days(events)
+    span = grid.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    days = covered_days(events, F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))
     return (
         grid.join(days, "day")
         .select("request_id", "day", *EVENT_COLUMNS, "event_no")

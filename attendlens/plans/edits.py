@@ -15,7 +15,7 @@ from attendlens.operators.edits import apply_edits, distinct_edits, edit_rejects
 from attendlens.operators.numbering import number_within_groups
 from attendlens.operators.selection import keep_selected
 from attendlens.schema import NO, STATUS, TEAM
-from attendlens.sources.outputs import new_run_root, replace_table, write_table
+from attendlens.sources.outputs import output_root, replace_table, write_table
 from attendlens.sources.tables import read_sheet, read_table
 
 EDITS_TABLE = "cell_edits"
@@ -48,7 +48,7 @@ def apply_cell_edits(spark: SparkSession, tables_dir: str, write: bool = True) -
     current = apply_edits(sheet, edits)
     if not write:
         return current
-    root = new_run_root(spark, "apply_cell_edits")
+    root = output_root(spark)
     write_table(edit_rejects(sheet, edits), root, "cell_edit_rejects")
     return replace_table(spark, current, root, "current_sheet")
 

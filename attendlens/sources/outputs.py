@@ -6,8 +6,8 @@ whose name sorts after every earlier one, and Spark's job commit marks it comple
 table and a rerun or restarted run simply produces a newer complete copy.
 
 The root comes from the session: ``spark.attendlens.outputDir`` when set, else an
-``attendlens-tables`` folder under the session's checkpoint directory, which on a cluster is a
-shared, durable location.
+``attendlens-tables`` folder in the folder that ``spark.checkpoint.dir`` names, which on a cluster
+is a shared, durable location.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/attendlens-tables"
+    # Spark adds a folder of its own for each application; tables outlive the application.
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/attendlens-tables"
 
 
 def new_run_root(spark: SparkSession, job: str) -> str:

@@ -7,9 +7,13 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from attendlens.plans import dashboard, quality
+from attendlens.functions.timestamps import parse_meeting_time
+from attendlens.operators import calendar
+from attendlens.plans import dashboard, edits, quality
 from attendlens.schema import SHEET_COLUMNS, SHEET_SCHEMA
+from attendlens.sources.outputs import OUTPUT_DIR_CONF, output_root, read_latest
 
 ROWS = [
     # no, summary, start, end, recipient, team, status
@@ -188,3 +192,39 @@ def test_deep_pages_equal_top_k_pages(spark, medium, monkeypatch):
     assert [r[0] for r in deep] == [r[0] for r in near]
     # Rows tied on the sort value and serial number may swap; the shown values agree.
     assert [r[3] for r in deep] == [r[3] for r in near]
+
+
+def test_day_first_dates_only_on_request(spark):
+    text = F.lit("03/04/2025 7:15:00")
+    row = spark.range(1).select(parse_meeting_time(text).alias("month_first"), parse_meeting_time(text, day_first=True).alias("day_first")).first()
+    assert row.month_first == dt.datetime(2025, 3, 4, 7, 15)
+    assert row.day_first == dt.datetime(2025, 4, 3, 7, 15)
+
+
+def test_requested_months_clip_a_meeting_without_end_in_sight(spark):
+    row = _sheet_row(1, "Rapat", "2025-03-31 9:00:00", "5025-03-31 9:00:00", "P1", "Data", "HADIR")
+    events = calendar.calendar_events(spark.createDataFrame([row], SHEET_SCHEMA))
+    anchors = spark.createDataFrame([(7, dt.date(2025, 3, 15)), (8, dt.date(2025, 2, 1))], "request_id long, anchor date")
+    found = calendar.requested_month_views(events, anchors).select("request_id", "day").collect()
+    # The grid of March ends on Sunday, 6 April; that of February ends before the meeting.
+    assert [tuple(r) for r in found] == [(7, dt.date(2025, 3, 31) + dt.timedelta(days=k)) for k in range(7)]
+    assert calendar.requested_month_views(events, anchors.where("false")).count() == 0
+
+
+def test_written_tables_outlive_the_application(spark):
+    chosen = spark.conf.get(OUTPUT_DIR_CONF)
+    spark.conf.unset(OUTPUT_DIR_CONF)
+    try:
+        root = output_root(spark)
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, chosen)
+    # Spark's own checkpoint folder gets a new name in every application.
+    shared, _, _ = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")
+    assert root == f"{shared}/attendlens-tables"
+
+
+def test_edits_update_one_current_sheet(spark, small):
+    for _ in range(2):
+        written = edits.apply_cell_edits(spark, small)
+        newest = read_latest(spark, output_root(spark), "current_sheet")
+        assert newest.inputFiles() and sorted(newest.inputFiles()) == sorted(written.inputFiles())
