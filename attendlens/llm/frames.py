@@ -3,14 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from attendlens.llm.wordarrays import text_slices
 from attendlens.sources.outputs import checkpoint_dir
 
+#: Bytes that Spark hands to a Python worker at a time.  Each core holds a batch both in the
+#: executor and in its worker, besides the one being read.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside pass at most ``BATCH_BYTES`` at a time to Python; the session's own
+    setting holds again afterwards."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def bare(docs: DataFrame, *columns: str) -> DataFrame:
     """Only the named columns, so that scans read nothing else."""
@@ -43,4 +61,5 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that later steps neither compute
     it again nor depend on the executors that made it."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    with small_batches(df.sparkSession):
+        return df.checkpoint()

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Bytes hashed at a time, so that 64-bit copies of them stay in the processor's cache.
+HASHED_BYTES = 1 << 17
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -80,11 +82,23 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def segment_hashes(data: np.ndarray, counted: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of the counted bytes of each segment; segments run from one start to the next."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    terms = (data.astype(np.uint64) + np.uint64(1)) * counted * _powers(_BASE, len(data))
-    return mix(np.add.reduceat(terms, starts) * _powers(_BASE_INVERSE, len(data))[starts])
+    """A hash of the counted bytes of each segment; segments run from one start to the next.
+
+    ``starts`` must rise.  Segments are hashed in blocks of ``HASHED_BYTES`` or, if it is longer,
+    one segment; a hash does not depend on where its segment stands.
+    """
+    edges = np.append(starts, len(data))
+    hashes = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = edges[first]
+        last = max(first + 1, int(np.searchsorted(edges, begin + HASHED_BYTES, side="right")) - 1)
+        size = int(edges[last] - begin)
+        at = starts[first:last] - begin
+        terms = (data[begin : begin + size].astype(np.uint64) + np.uint64(1)) * counted[begin : begin + size] * _powers(_BASE, size)
+        hashes[first:last] = np.add.reduceat(terms, at) * _powers(_BASE_INVERSE, size)[at]
+        first = last
+    return mix(hashes)
 
 
 def words_of(texts: Texts) -> Words:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attendlens.llm import decontaminate, jobs, language, mixing, neardup, tokenfiles
+from attendlens.llm import decontaminate, frames, jobs, language, mixing, neardup, tokenfiles
 from attendlens.sources.outputs import new_run_root, write_table
 from attendlens.sources.tables import read_table
 
@@ -60,5 +60,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_root(spark, "corpus_pipeline")
     docs = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, start=1):
-        docs = spark.read.parquet(write_table(stage(spark, docs, tables_dir), root, f"stage-{number}"))
+        with frames.small_batches(spark):
+            written = write_table(stage(spark, docs, tables_dir), root, f"stage-{number}")
+        docs = spark.read.parquet(written)
     return docs
