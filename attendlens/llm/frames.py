@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +13,15 @@ from attendlens.sources.outputs import checkpoint_dir
 
 #: Bytes that Spark hands to a Python worker at a time.  Each core holds a batch both in the
 #: executor and in its worker, besides the one being read.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Jobs started inside pass at most ``BATCH_BYTES`` at a time to Python; the session's own
-    setting holds again afterwards."""
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session pass at most ``BATCH_BYTES`` at a time to Python, unless it has a bound
+    of its own.  Spark reads the setting when a job starts, so it stays in place."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def bare(docs: DataFrame, *columns: str) -> DataFrame:
@@ -45,6 +39,7 @@ def append_columns(
 
     ``columns`` maps their names to Spark types.  An input column of the same name is replaced.
     """
+    bound_batches(docs.sparkSession)
     kept = [f for f in docs.schema.fields if f.name not in columns]
     schema = T.StructType(kept + [T.StructField(k, T._parse_datatype_string(v)) for k, v in columns.items()])
     names = [f.name for f in kept]
@@ -61,5 +56,5 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that later steps neither compute
     it again nor depend on the executors that made it."""
     checkpoint_dir(df.sparkSession)
-    with small_batches(df.sparkSession):
-        return df.checkpoint()
+    bound_batches(df.sparkSession)
+    return df.checkpoint()
