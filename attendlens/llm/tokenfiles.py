@@ -36,34 +36,41 @@ from attendlens.sources.outputs import new_run_root
 BATCH_SEQUENCES = 256
 #: Words whose ids a task remembers; beyond it, it starts afresh.
 REMEMBERED_WORDS = 400_000
-_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[list(range(ord("A"), ord("Z") + 1))] += 32
 #: Texts that show whether a tokenizer works word by word.
-_PROBES = ("It's 12 o'clock,  said\tAnna\nto <b>Zoë</b>.", "WE'LL see... (Really?!) 3.5%, don't'", "a, B; c' 'Tis ***")
+_PROBES = ("It's 12 o'clock,  said\tAnna\nto <b>Zoë</b>.", "WE'LL see... (Really?!) 3.5%, don't'", "a, B; c' 'Tis ***", "“So”, 5 €. 😀! नमस्ते, हिन्दी. МИР, J\u030c.")
 _MANIFEST = "part int, file string, doc_ids array<long>, lengths array<long>"
 
 
 class Encoder:
     """Ids of whole texts, without special tokens around them.
 
-    If the tokenizer drops white space, ignores case and cuts words before closing marks, the
-    ids of a text are those of its words one after another, without regard to case, and those
-    of a word are the ids of its stem and of its closing marks.  Then each different stem is
-    encoded once, and words are looked up by their 64-bit hashes for many texts at a time.
+    If the tokenizer drops white space and ignores case, the ids of a text are those of its
+    words one after another, without regard to case.  Where it also cuts a word before its
+    closing marks, as it does after a letter but not after another mark, the ids of the word are
+    those of its stem and of these marks.  Then each different stem is encoded once, and words
+    are looked up by their 64-bit hashes for many texts at a time.  Texts that hold an added
+    token, such as ``<|endoftext|>``, are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
-        whole = [self._whole(x).tolist() for x in _PROBES]
-        self.by_word = whole == [x.tolist() for x in self._by_word(pa.array(_PROBES))]
+        self.cuts: dict[str, bool] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [x.content.encode().lower() for x in added]
+        self.by_word = self.tokenizer.pre_tokenizer is not None and not any(x.normalized for x in added)
+        if self.by_word:
+            whole = [self._whole(x).tolist() for x in _PROBES]
+            self.by_word = whole == [x.tolist() for x in self._by_word(pa.array(_PROBES))]
 
     def _forget(self) -> None:
         """Start with no known words: ``hashes`` is sorted, ``places`` tells where the ids of
         each are in ``ids``, from ``starts`` on."""
-        self.stems: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
         self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
@@ -71,11 +78,30 @@ class Encoder:
         return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, self.dtype)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        return self._by_word(texts) if self.by_word else [self._whole(x) for x in texts.to_pylist()]
+        if not self.by_word:
+            return [self._whole(x) for x in texts.to_pylist()]
+        found = self._by_word(texts)
+        for row in self._with_added(texts_of(texts)):
+            found[row] = self._whole(texts[row].as_py())
+        return found
+
+    def _with_added(self, texts: Texts) -> list[int]:
+        """Rows that hold an added token in any case."""
+        data, rows = texts.data.tobytes().lower(), set()
+        for token in self.added:
+            at = data.find(token)
+            while at >= 0:
+                row = int(np.searchsorted(texts.offsets, at, side="right")) - 1
+                rows.add(row)
+                at = data.find(token, int(texts.offsets[row + 1]))
+        return sorted(rows)
 
     def _by_word(self, column: pa.Array) -> list[np.ndarray]:
         texts = texts_of(column)
         data = _SMALL[texts.data]
+        # With a combining mark, a capital and its small letter may compose differently.
+        marked = np.flatnonzero(texts.data[1:] > 127)
+        data[marked] = texts.data[marked]
         words = words_of(Texts(data, texts.offsets))
         different, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) + len(different) > REMEMBERED_WORDS:
@@ -86,7 +112,7 @@ class Encoder:
         new[inside] = self.hashes[at[inside]] != different[inside]
         if new.any():
             raw = data.tobytes()
-            found = self._encode_words([raw[a:b] for a, b in zip(words.starts[first[new]], words.ends[first[new]])])
+            found = self._encode_words([raw[a:b].decode() for a, b in zip(words.starts[first[new]], words.ends[first[new]])])
             self.hashes = np.insert(self.hashes, at[new], different[new])
             self.places = np.insert(self.places, at[new], len(self.starts) - 1 + np.arange(len(found)))
             ends = np.cumsum([len(x) // self.ids.itemsize for x in found]) + self.starts[-1]
@@ -99,15 +125,26 @@ class Encoder:
         edges = reached[words.rows]
         return [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        stems = [word.rstrip(_MARKS) or word for word in words]
-        marks = [word[len(stem) :] for word, stem in zip(words, stems)]
-        new = list({*stems, *marks}.difference(self.stems))
+    def _cut(self, word: str) -> tuple[str, str]:
+        """Stem and closing marks of a word, if the tokenizer cuts it between them."""
+        stem = word.rstrip(_MARKS)
+        if not stem or len(stem) == len(word):
+            return word, ""
+        border = word[len(stem) - 1 : len(stem) + 1]
+        if border not in self.cuts:
+            normalizer = self.tokenizer.normalizer
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(border) if normalizer else border)
+            self.cuts[border] = pieces[-1][0] == border[1]
+        return (stem, word[len(stem) :]) if self.cuts[border] else (word, "")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        cut = [self._cut(word) for word in words]
+        new = list({part for parts in cut for part in parts}.difference(self.stems))
         for start in range(0, len(new), 1000):
             some = new[start : start + 1000]
-            found = self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.stems.update((stem, np.array(x.ids, self.dtype).tobytes()) for stem, x in zip(some, found))
-        return [self.stems[stem] + self.stems[mark] for stem, mark in zip(stems, marks)]
+        return [self.stems[stem] + self.stems[marks] for stem, marks in cut]
 
 
 _ENCODERS: dict[int, Encoder] = {}
