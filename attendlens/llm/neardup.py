@@ -6,12 +6,15 @@ and a register keeps the shingle that arrived first.  Two texts then agree in a
 the probability Jaccard similarity of their shingles (Ertl, "ProbMinHash", 2020).  A shingle
 stops as soon as its next arrival is later than every register's first.
 
-Registers are cut into bands; texts that agree in a whole band share a bucket.  Buckets are
-never expanded into pairs: every member is compared with two representatives, the member that
-shares most buckets with others (the likely original of a group of edited copies) and the one
-with the lowest node number.  Candidates whose sketches agree well enough are verified on their
-full shingle sets, and links of at least ``similarity`` join classes as connected components.
-Exact copies are one node from the start, so a huge group of copies costs one sketch.
+Registers are cut into bands; texts that agree in a whole band share a bucket.  First, every
+member of a bucket is compared with two representatives: the member that shares most buckets with
+others (the likely original of a group of edited copies) and the one with the lowest node number.
+Candidates whose sketches agree well enough are verified on their full shingle sets, and links of
+at least ``similarity`` join classes as connected components.  Members that are not in one class
+by then are compared with more representatives, round after round, until the rest of each bucket
+is in one class.  So each pair of a bucket is either compared or in one class already, and large
+classes are not expanded into pairs.  Exact copies are one node from the start, so a huge group of
+copies costs one sketch.
 
 Defined results for odd rows: a null text is in a class of its own; texts without words are
 equal only to identical ones; a text of under five words is a single shingle; repeated rows
@@ -36,6 +39,9 @@ REGISTERS, BAND_REGISTERS = 80, 4
 #: Sketch agreement below the similarity asked for that still gets verified: over four
 #: standard deviations of the estimate at 0.8.
 SLACK = 0.2
+#: Representatives of a bucket in the first round after the two, and how many times more each
+#: further round takes.
+MORE, GROWTH = 4, 4
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,8 +126,14 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def _candidates(sketched: DataFrame) -> DataFrame:
-    """(u, v): each member of a shared bucket with the bucket's representatives."""
+def _pairs(members: DataFrame) -> DataFrame:
+    """Different (u, v), the larger node first, of ``members`` (node, other)."""
+    return members.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
+
+
+def _candidates(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(u, v): each member of a shared bucket with the bucket's representatives; and (bucket,
+    node): the members that are not representatives."""
     width = 2 * BAND_REGISTERS
     band = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1))).alias("band")
     members = sketched.select("node", "sketch", band).select("node", F.xxhash64("band", F.expr(f"substring(sketch, band * {width} + 1, {width})")).alias("bucket"))
@@ -129,37 +141,77 @@ def _candidates(sketched: DataFrame) -> DataFrame:
     members = saved(members.join(shared, "bucket"))
     ranked = members.join(members.groupBy("node").agg(F.sum("n").alias("links")), "node")
     chosen = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("links", "node")).alias("centre"), F.min("node").alias("lowest"))
-    pairs = ranked.join(chosen, "bucket").select("node", F.explode(F.array("centre", "lowest")).alias("other")).where("node != other")
-    return pairs.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v")).distinct()
-
-
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", similarity: float = 0.8) -> DataFrame:
-    """One row per row of ``docs`` (text, ``id_column``): id, ``node`` (hash of the text) and
-    ``class_id``, the smallest id among its near duplicates."""
-    node = F.xxhash64("text").alias("node")
-    texts = docs.where("text is not null").select(node, "text")
-    sketched = texts.mapInArrow(_sketch_batches, "node long, sketch binary").where("sketch is not null")
-    sketched = saved(sketched.groupBy("node").agg(F.first("sketch").alias("sketch")))
-    pairs = saved(_with_both(_candidates(sketched), sketched, "sketch").mapInArrow(_agreeing(similarity - SLACK), "u long, v long"))
+    compared = saved(ranked.join(chosen, "bucket").select("bucket", "node", "centre", "lowest"))
+    pairs = compared.select("node", F.explode(F.array("centre", "lowest")).alias("other")).where("node != other")
+    return _pairs(pairs), compared.where("node != centre and node != lowest").select("bucket", "node")
+
+
+def _unsettled(members: DataFrame, component: DataFrame, representatives: int) -> DataFrame:
+    """``members`` (bucket, node) of buckets that hold several components, with ``component``
+    and ``chosen``, true for about so many representatives outside the largest component."""
+    placed = members.join(component, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("total"))
+    mixed = buckets.select("bucket", F.col("largest.component").alias("main"), (F.col("total") - F.col("largest.n")).alias("others")).where("others > 0")
+    drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(representatives)), "others") < representatives
+    return placed.join(mixed, "bucket").select("bucket", "node", "component", ((F.col("component") != F.col("main")) & drawn).alias("chosen"))
+
+
+def _links(pairs: DataFrame, sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (u, v) whose texts are similar."""
+    pairs = saved(_with_both(pairs, sketched, "sketch").mapInArrow(_agreeing(similarity - SLACK), "u long, v long"))
+    if pairs.isEmpty():
+        return pairs
     wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
     different = texts.groupBy("node").agg(F.first("text").alias("text"))
     sets = saved(different.join(wanted, "node", "left_semi").mapInArrow(_set_batches, "node long, shingles binary"))
-    links = _with_both(pairs, sets, "shingles").mapInArrow(_similar(similarity), "u long, v long")
-    component = star_components(links)
+    return saved(_with_both(pairs, sets, "shingles").mapInArrow(_similar(similarity), "u long, v long"))
 
-    ids = docs.select(F.col(id_column).alias("id"), F.when(F.col("text").isNotNull(), node).alias("node"))
+
+def _components(texts: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of all ``texts`` (node, text) that have a near duplicate."""
+    sketched = texts.mapInArrow(_sketch_batches, "node long, sketch binary").where("sketch is not null")
+    sketched = saved(sketched.groupBy("node").agg(F.first("sketch").alias("sketch")))
+    pairs, members = _candidates(sketched)
+    component = star_components(_links(pairs, sketched, texts, similarity))
+    representatives = MORE
+    while not (left := saved(_unsettled(members, component, representatives))).isEmpty():
+        chosen = left.where("chosen").select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
+        pairs = _pairs(left.join(chosen, "bucket").where("component != other_component"))
+        links = _links(pairs, sketched, texts, similarity)
+        if not links.isEmpty():
+            component = star_components(component.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
+        members = left.where("not chosen").select("bucket", "node")
+        representatives *= GROWTH
+    return component
+
+
+def _classes(docs: DataFrame, id_column: str, similarity: float) -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``node``, ``component`` (one node of the class) and
+    ``class_id``; the last two are null for null texts."""
+    ids = docs.select(F.col(id_column).alias("id"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"))
+    component = _components(docs.where("text is not null").select(F.xxhash64("text").alias("node"), "text"), similarity)
     first = ids.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"))
     grouped = first.join(component, "node").select("node", "component", "first_id")
-    named = grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("class_id")), "component").select("node", "class_id")
-    classes = first.join(named, "node", "left").select("node", F.coalesce("class_id", "first_id").alias("class_id"))
-    return ids.join(classes, "node", "left").select(F.col("id").alias(id_column), "node", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"))
+    named = grouped.join(grouped.groupBy("component").agg(F.min("first_id").alias("class_id")), "component").select("node", "component", "class_id")
+    alone = F.col("component").isNull()
+    classes = first.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.when(alone, F.col("first_id")).otherwise(F.col("class_id")).alias("class_id"))
+    return ids.join(classes, "node", "left").select("id", "node", "component", "class_id")
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", similarity: float = 0.8) -> DataFrame:
+    """One row per row of ``docs`` (text, ``id_column``): id, ``node`` (hash of the text) and
+    ``class_id``, the smallest id among its near duplicates."""
+    name = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id"))
+    return _classes(docs, id_column, similarity).select(F.col("id").alias(id_column), "node", name.alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: the one with the smallest id."""
     key = [F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("__id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("__text")]
-    classes = near_duplicate_classes(docs, id_column, similarity).where("node is not null")
-    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.col(id_column).isNull(), id_column, "node")).alias("kept"))
-    kept = kept.select(F.coalesce(F.col(f"kept.{id_column}").cast("string"), F.lit("")).alias("__id"), F.col("kept.node").alias("__text"))
+    classes = _classes(docs, id_column, similarity).where("node is not null")
+    # Ids may be null or stand for several texts, so they do not tell classes apart.
+    kept = classes.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("kept"))
+    kept = kept.select(F.coalesce(F.col("kept.id").cast("string"), F.lit("")).alias("__id"), F.col("kept.node").alias("__text"))
     with_text = docs.where("text is not null").select("*", *key).join(kept, ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"])
     return with_text.drop("__id", "__text").unionByName(docs.where("text is null"))
