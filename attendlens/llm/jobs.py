@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attendlens.llm import decontaminate, language, mixing, neardup, quality, repeats, surrogates, tokenfiles, urlrules, webpages
+from attendlens.llm import decontaminate, language, mixing, neardup, quality, repeats, simhash, surrogates, tokenfiles, urlrules, webpages
 from attendlens.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +93,8 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the component that links of close ones put it in."""
+    return simhash.simhash_components(read_table(spark, tables_dir, "documents"))
