@@ -47,6 +47,29 @@ def parse_meeting_time(text: Column, day_first: bool = False) -> Column:
     ).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
+#: Month names that letter dates use, January first.
+MONTH_NAMES = [
+    "januari", "februari", "maret", "april", "mei", "juni", "juli", "agustus", "september", "oktober", "november", "desember",
+]
+
+
+def parse_letter_date(text: Column) -> Column:
+    """A letter's date: ``2025-03-03``, ``3/3/2025`` (day first) or ``3 Maret 2025``.
+
+    NULL when the text has another form or names a date that does not exist.
+    """
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
+    named = r"^(\d{1,2})\s+([A-Za-z]+)\s+(\d{4})$"
+    month = F.array_position(F.array(*map(F.lit, MONTH_NAMES)), F.lower(F.regexp_extract(trimmed, named, 2)))
+    written = F.concat_ws("-", F.regexp_extract(trimmed, named, 3), month, F.regexp_extract(trimmed, named, 1))
+    iso = (
+        F.when(trimmed.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), trimmed)
+        .when(trimmed.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.regexp_replace(trimmed, r"^(\d+)/(\d+)/(\d+)$", "$3-$2-$1"))
+        .when(trimmed.rlike(named), written)
+    )
+    return iso.try_cast("date")
+
+
 def format_display(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, fractions dropped; NULL stays NULL.
 

@@ -47,17 +47,16 @@ def event_order() -> list[Column]:
     ]
 
 
-def calendar_events(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One numbered event per row.
-
-    Returns the nine widget columns plus ``event_no`` (the numeric id), ``start_ts`` and
-    ``end_ts``, and any extra columns named in ``keep``.
-    """
-    # Only the short title travels through the sort, never the full letter summary.
-    timed = with_meeting_times(rows).select(
+def event_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What numbering and events need of each row: only the short title travels through the sort,
+    never the full letter summary."""
+    return with_meeting_times(rows).select(
         NO, TEAM, F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"), LINK, "start_ts", "end_ts", *keep
     )
-    numbered = number_rows(timed, event_order(), id_col="event_no")
+
+
+def as_events(numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``event_rows`` with their number ``event_no``, as calendar events."""
     return numbered.select(
         F.col("event_no").cast("string").alias("id"),
         F.col(TEAM).alias("calendarId"),
@@ -75,6 +74,15 @@ def calendar_events(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def calendar_events(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One numbered event per row.
+
+    Returns the nine widget columns plus ``event_no`` (the numeric id), ``start_ts`` and
+    ``end_ts``, and any extra columns named in ``keep``.
+    """
+    return as_events(number_rows(event_rows(rows, keep), event_order(), id_col="event_no"), keep)
+
+
 def first_day(events: DataFrame) -> Column:
     return F.to_date(F.col("start_ts"))
 

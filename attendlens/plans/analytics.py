@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attendlens.functions.text import is_known_status, letter_key, person_key, strip_spaces
-from attendlens.functions.timestamps import minutes_between
+from attendlens.functions.timestamps import minutes_between, parse_letter_date
 from attendlens.operators.calendar import with_meeting_times
 from attendlens.schema import HADIR, LETTER, SENDER, STATUS, TEAM, TANPA_KETERANGAN, TIDAK_HADIR
 from attendlens.sources.tables import read_sheet
@@ -48,6 +48,19 @@ def sender_meeting_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def letter_follow_up_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and team: days from a letter's date to its meeting, negative if it came later."""
+    days = F.datediff(F.to_date("start_ts"), parse_letter_date(F.col("tanggal_naskah")))
+    rows = with_meeting_times(read_sheet(spark, tables_dir)).select(strip_spaces(F.col(SENDER)).alias("sender"), TEAM, days.alias("days"))
+    return rows.where("sender != '' and days is not null").groupBy("sender", TEAM).agg(
+        F.count(F.lit(1)).alias("assignments"),
+        F.min("days").alias("min_days"),
+        F.median("days").alias("median_days"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def meeting_start_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meeting starts by ISO weekday (1 Monday .. 7 Sunday) and wall-clock hour."""
     timed = with_meeting_times(read_sheet(spark, tables_dir)).where(F.col("start_ts").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from attendlens.functions.text import normalise_column_name
 from attendlens.functions.timestamps import utc_date
 from attendlens.operators import summaries
+from attendlens.operators.change_notices import daily_change_notices
 from attendlens.operators.edits import apply_edits, distinct_edits, edit_rejects
 from attendlens.operators.numbering import number_within_groups
 from attendlens.operators.selection import keep_selected
@@ -65,6 +66,11 @@ def sheet_as_of(spark: SparkSession, tables_dir: str, at: str | dt.datetime = DE
     )
 
 
+def daily_schedule_change_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, the meetings that edits moved, relinked or reassigned."""
+    return daily_change_notices(read_sheet(spark, tables_dir), read_table(spark, tables_dir, EDITS_TABLE))
+
+
 def current_team_attendance_counts(
     spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None
 ) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attendlens.functions.text import is_known_status, letter_key, person_key
+from attendlens.functions.timestamps import utc_date
+from attendlens.operators import free_time
 from attendlens.operators.calendar import with_meeting_times
 from attendlens.operators.graph import star_components
 from attendlens.operators.identity import name_mentions, resolve
 from attendlens.operators.numbering import number_rows
+from attendlens.operators.selection import request_picks
 from attendlens.operators.streaks import day_summaries, fold_days
 from attendlens.schema import HADIR, LETTER, RECIPIENT, STATUS
-from attendlens.sources.tables import read_sheet
+from attendlens.sources.tables import read_sheet, read_table
 
 # Instant a scheduled run of the upcoming-meetings report uses when none is given.
 DEFAULT_NOW = "2026-01-01T00:00:00"
@@ -83,6 +86,16 @@ def recipient_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
     return found.distinct()
 
 
+def common_free_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every group of people picked on the dashboard, when all of them are free in the seven
+    days after the request."""
+    picks = request_picks(read_table(spark, tables_dir, "selection_requests"), "recipient", "name")
+    asked = read_table(spark, tables_dir, "selection_requests").select("request_id", F.date_add(utc_date(F.col("requested_at")), 1).alias("first_day"))
+    groups = picks.select("request_id", person_key(F.col("name")).alias("person")).where("person is not null").distinct().join(asked, "request_id")
+    meetings = _keyed(spark, tables_dir).where("person is not null and end_ts > start_ts").select("person", "start_ts", "end_ts")
+    return free_time.common_free_time(groups, meetings)
+
+
 def upcoming_meetings_per_recipient(
     spark: SparkSession, tables_dir: str, now: str | dt.datetime = DEFAULT_NOW, k: int = 5
 ) -> DataFrame:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attendlens.schema import STATUS, TEAM
 from attendlens.sources.outputs import new_run_root, replace_table
-from attendlens.sources.tables import SHEET_TABLE, read_sheet
+from attendlens.sources.tables import SHEET_TABLE, read_sheet, read_table
+from attendlens.streaming import calendar as calendar_stream
 from attendlens.streaming import counts as count_stream
 from attendlens.streaming import edits as edit_stream
 from attendlens.streaming import exports as export_stream
 
 
 def delivered(tables_dir: str, table: str) -> str:
-    """Where a stream finds the files of ``table``: single files and folders named after it."""
-    return f"{tables_dir.rstrip('/')}/{table}*.parquet"
+    """Where a stream finds ``table``, be it a file or a folder of files.  A stream takes a single
+    file only as a pattern; this one fits no other name."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def _drain(query) -> None:
@@ -32,7 +34,7 @@ def _drain(query) -> None:
 def incremental_export_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """One incremental run: append export files delivered since the last run to the sheet table."""
     state = state_dir or new_run_root(spark, "incremental_export_ingest")
-    return export_stream.run_once(spark, delivered(tables_dir, "sheet_exports"), state)
+    return export_stream.ingest_new_files(spark, read_table(spark, tables_dir, "sheet_exports"), state)
 
 
 def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -45,6 +47,13 @@ def stream_sheet_exports(spark: SparkSession, tables_dir: str, state_dir: str |
     return export_stream.loaded_rows(spark, state)
 
 
+def stream_calendar_events(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One numbered calendar event per loaded export record, kept up to date as files arrive."""
+    state = state_dir or new_run_root(spark, "stream_calendar_events")
+    _drain(calendar_stream.start_calendar_stream(spark, delivered(tables_dir, "sheet_exports"), state))
+    return calendar_stream.current_events(spark, state)
+
+
 def stream_cell_edits_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge streamed cell edits into the current sheet; writes table ``current_sheet``."""
     state = state_dir or new_run_root(spark, "stream_cell_edits_upsert")

@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_stamp(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A digest of the table's files: their paths, sizes and times.  It changes with the table, so
+    what is stored under it was made from the table as it is now."""
+    file = [F.col(f"_metadata.file_{part}") for part in ("path", "size", "modification_time")]
+    files = read_table(spark, tables_dir, name).select(F.xxhash64(*file).alias("file")).distinct()
+    return files.agg(F.hex(F.coalesce(F.bit_xor("file"), F.lit(0)))).first()[0].lower()
+
+
 def read_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The disposition sheet with its fixed schema, one row per assignment."""
     return spark.read.schema(SHEET_SCHEMA).parquet(table_path(tables_dir, SHEET_TABLE))

@@ -6,12 +6,15 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from attendlens.operators.calendar import as_events, event_rows
 from attendlens.operators.edits import apply_edits
 from attendlens.plans import streams
 from attendlens.sources.exports import parse_exports
 from attendlens.sources.tables import read_sheet, read_table
+from attendlens.streaming import calendar as calendar_stream
 from attendlens.streaming import counts as count_stream
 from attendlens.streaming import edits as edit_stream
 from attendlens.streaming import exports as export_stream
@@ -120,3 +123,44 @@ def test_tables_stored_as_folders(spark, small, tmp_path):
     state = str(tmp_path / "state")
     first = streams.stream_team_attendance_counts(spark, str(tmp_path), state).collect()
     assert Counter(first) == Counter(streams.stream_team_attendance_counts(spark, str(tmp_path), state).collect())
+
+
+def test_incremental_ingest_of_a_rewritten_table(spark, medium, tmp_path):
+    exports = read_table(spark, medium, "sheet_exports")
+    half = exports.select(F.percentile_approx("file_id", 0.5, 1000)).first()[0]
+    state = str(tmp_path / "state")
+    # The same path holds few files first, then all of them, as a table that is written anew does.
+    for number, piece in enumerate((exports.where(F.col("file_id") <= half), exports, exports)):
+        folder = tmp_path / f"tables-{number}"
+        piece.write.parquet(str(folder / "sheet_exports.parquet"))
+        piece.write.parquet(str(folder / "sheet_exports_backup.parquet"))
+        got = streams.incremental_export_ingest(spark, str(folder), state)
+    assert rows(got) == rows(parse_exports(exports)[0])
+
+
+def test_streams_read_only_the_table_they_name(spark, small, tmp_path):
+    sheet = read_sheet(spark, small)
+    sheet.write.parquet(str(tmp_path / "disposition_log.parquet"))
+    sheet.write.parquet(str(tmp_path / "disposition_log_backup.parquet"))
+    expected = rows(streams.stream_team_attendance_counts(spark, small))
+    assert rows(streams.stream_team_attendance_counts(spark, str(tmp_path))) == expected
+
+
+def test_calendar_stream_numbers_all_files_so_far(spark, medium, tmp_path):
+    exports = read_table(spark, medium, "sheet_exports")
+    low, high = exports.select(F.percentile_approx("file_id", [0.4, 0.7], 1000)).first()[0]
+    source, state = tempfile.mkdtemp(prefix="attendlens-src-"), str(tmp_path / "state")
+    pieces = [exports.where(F.col("file_id") <= low), exports.where((F.col("file_id") > low) & (F.col("file_id") <= high)), exports]
+    for number, piece in enumerate(pieces):
+        deliver(piece, source, "sheet_exports", number)
+        query = calendar_stream.start_calendar_stream(spark, source, state, files_per_batch=1)
+        query.processAllAvailable()
+        query.stop()
+    # A batch that runs again after a stop changes nothing.
+    calendar_stream.calendar_batch(spark, state, pieces[2], 2)
+    loaded = parse_exports(exports)[0]
+    events = event_rows(loaded, ("file_id", "record"))
+    order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in ("start_ts", "no", "file_id", "record")])
+    expected = as_events(events.withColumn("event_no", F.row_number().over(order)), ("file_id", "record"))
+    got = calendar_stream.current_events(spark, state)
+    assert rows(got) == rows(expected.select(got.columns))
