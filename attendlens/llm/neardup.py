@@ -9,12 +9,14 @@ stops as soon as its next arrival is later than every register's first.
 Registers are cut into bands; texts that agree in a whole band share a bucket.  First, every
 member of a bucket is compared with two representatives: the member that shares most buckets with
 others (the likely original of a group of edited copies) and the one with the lowest node number.
-Candidates whose sketches agree well enough are verified on their full shingle sets, and links of
-at least ``similarity`` join classes as connected components.  Members that are not in one class
-by then are compared with more representatives, round after round, until the rest of each bucket
-is in one class.  So each pair of a bucket is either compared or in one class already, and large
-classes are not expanded into pairs.  Exact copies are one node from the start, so a huge group of
-copies costs one sketch.
+Candidates whose sketches agree well enough are verified on their weighted shingles, and links of
+at least ``similarity`` join classes as connected components.
+
+Then each bucket that still holds several classes is finished exactly: every member outside its
+largest class is compared with all members of other classes.  Such members form blocks of ``BLOCK``,
+and the bucket streams past each block, which holds an index of its shingles and returns only links
+that join classes.  So no pair of a bucket is left out, and none is written unless it joins classes.
+Exact copies are one node from the start, so a huge group of copies costs one sketch.
 
 Defined results for odd rows: a null text is in a class of its own; texts without words are
 equal only to identical ones; a text of under five words is a single shingle; repeated rows
@@ -39,9 +41,8 @@ REGISTERS, BAND_REGISTERS = 80, 4
 #: Sketch agreement below the similarity asked for that still gets verified: over four
 #: standard deviations of the estimate at 0.8.
 SLACK = 0.2
-#: Representatives of a bucket in the first round after the two, and how many times more each
-#: further round takes.
-MORE, GROWTH = 4, 4
+#: Members of a bucket that are compared with the rest of it at a time.
+BLOCK = 256
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,8 +91,12 @@ def _sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _set_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, one element for each time a shingle occurs, so that the Jaccard
+    similarity of two sets is the weighted one of the texts."""
     for part in text_slices(batches):
-        hashes, row, _ = shingles(words_of(texts_of(part.column("text"))))
+        hashes, row, weight = shingles(words_of(texts_of(part.column("text"))))
+        time = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        hashes, row = mix(np.repeat(hashes, weight) + time.astype(np.uint64)), np.repeat(row, weight)
         edges = np.searchsorted(row, np.arange(part.num_rows + 1))
         low = (hashes >> np.uint64(32)).astype(np.uint32)
         sets = pa.array([low[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
@@ -113,13 +118,71 @@ def _similar(least: float):
             keep = []
             for one, other in zip(part.column("shingles_u").to_pylist(), part.column("shingles_v").to_pylist()):
                 a, b = np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
+                shared = len(np.intersect1d(a, b))
                 keep.append(shared >= least * (len(a) + len(b) - shared))
             yield part.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
+class _Block:
+    """Some members of a bucket, to compare all of its members with."""
+
+    def __init__(self, least: float):
+        self.least = least
+        self.nodes: list[int] = []
+        self.classes: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.elements: np.ndarray | None = None
+        self.joined: dict[int, int] = {}
+
+    def _class(self, name: int) -> int:
+        while name in self.joined:
+            name = self.joined[name]
+        return name
+
+    def links(self, node: int, component: int, shingles_: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of ``node`` that join classes which no earlier link has joined."""
+        if self.elements is None:
+            self.sizes = np.array([len(s) for s in self.sets])
+            everything = np.concatenate(self.sets)
+            order = np.argsort(everything, kind="stable")
+            self.elements, self.owners = everything[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order]
+            self.sets = []
+        first, last = np.searchsorted(self.elements, shingles_), np.searchsorted(self.elements, shingles_, side="right")
+        found = last - first
+        at = np.arange(found.sum()) + np.repeat(first - (np.cumsum(found) - found), found)
+        shared = np.bincount(self.owners[at], minlength=len(self.sizes))
+        for k in np.flatnonzero(shared >= self.least * (self.sizes + len(shingles_) - shared)):
+            one, other = self._class(self.classes[k]), self._class(component)
+            if one != other:
+                self.joined[one] = other
+                yield self.nodes[k], node
+
+
+def _joining(least: float):
+    """Links between members of sorted (bucket, block, late, node, component, shingles): those that
+    are not ``late`` form the block, those that are stream past it."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, block = None, _Block(least)
+        for batch in batches:
+            found = []
+            for bucket, number, late, node, component, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if (bucket, number) != key:
+                    key, block = (bucket, number), _Block(least)
+                elements = np.frombuffer(packed, np.uint32)
+                if late:
+                    found += block.links(node, component, elements)
+                else:
+                    block.nodes.append(node)
+                    block.classes.append(component)
+                    block.sets.append(elements)
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["u", "v"])
+
+    return run
+
+
 def _with_both(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     for end in ("u", "v"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}")), end)
@@ -146,15 +209,21 @@ def _candidates(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _pairs(pairs), compared.where("node != centre and node != lowest").select("bucket", "node")
 
 
-def _unsettled(members: DataFrame, component: DataFrame, representatives: int) -> DataFrame:
-    """``members`` (bucket, node) of buckets that hold several components, with ``component``
-    and ``chosen``, true for about so many representatives outside the largest component."""
+def _unsettled(members: DataFrame, component: DataFrame) -> DataFrame:
+    """``members`` (bucket, node) of buckets that hold several classes, with their ``component``;
+    ``outside`` its bucket's largest class or not, and how many ``blocks`` those outside fill."""
     placed = members.join(component, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("total"))
-    mixed = buckets.select("bucket", F.col("largest.component").alias("main"), (F.col("total") - F.col("largest.n")).alias("others")).where("others > 0")
-    drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(representatives)), "others") < representatives
-    return placed.join(mixed, "bucket").select("bucket", "node", "component", ((F.col("component") != F.col("main")) & drawn).alias("chosen"))
+    blocks = F.ceil((F.col("total") - F.col("largest.n")) / BLOCK).cast("int").alias("blocks")
+    mixed = buckets.select("bucket", F.col("largest.component").alias("main"), blocks).where("blocks > 0")
+    return placed.join(mixed, "bucket").select("bucket", "node", "component", (F.col("component") != F.col("main")).alias("outside"), "blocks")
+
+
+def _shingle_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, shingles) of the different ``nodes`` (node)."""
+    different = texts.groupBy("node").agg(F.first("text").alias("text"))
+    return saved(different.join(nodes.distinct(), "node", "left_semi").mapInArrow(_set_batches, "node long, shingles binary"))
 
 
 def _links(pairs: DataFrame, sketched: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -162,28 +231,32 @@ def _links(pairs: DataFrame, sketched: DataFrame, texts: DataFrame, similarity:
     pairs = saved(_with_both(pairs, sketched, "sketch").mapInArrow(_agreeing(similarity - SLACK), "u long, v long"))
     if pairs.isEmpty():
         return pairs
-    wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    different = texts.groupBy("node").agg(F.first("text").alias("text"))
-    sets = saved(different.join(wanted, "node", "left_semi").mapInArrow(_set_batches, "node long, shingles binary"))
+    sets = _shingle_sets(pairs.select(F.col("u").alias("node")).union(pairs.select("v")), texts)
     return saved(_with_both(pairs, sets, "shingles").mapInArrow(_similar(similarity), "u long, v long"))
 
 
+def _remaining_links(rest: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (u, v) that join classes of ``rest``, found by comparing blocks with whole buckets."""
+    number = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    asking = rest.where("outside").select("bucket", number.alias("block"), F.lit(False).alias("late"), "node", "component")
+    passing = rest.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("late"), "node", "component")
+    order = ["bucket", "block", "late"]
+    compared = asking.unionByName(passing).join(_shingle_sets(rest.select("node"), texts), "node").select(*order, "node", "component", "shingles")
+    ordered = compared.repartition("bucket", "block").sortWithinPartitions(*order)
+    return saved(ordered.mapInArrow(_joining(similarity), "u long, v long"))
+
+
 def _components(texts: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of all ``texts`` (node, text) that have a near duplicate."""
     sketched = texts.mapInArrow(_sketch_batches, "node long, sketch binary").where("sketch is not null")
     sketched = saved(sketched.groupBy("node").agg(F.first("sketch").alias("sketch")))
     pairs, members = _candidates(sketched)
     component = star_components(_links(pairs, sketched, texts, similarity))
-    representatives = MORE
-    while not (left := saved(_unsettled(members, component, representatives))).isEmpty():
-        chosen = left.where("chosen").select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-        pairs = _pairs(left.join(chosen, "bucket").where("component != other_component"))
-        links = _links(pairs, sketched, texts, similarity)
-        if not links.isEmpty():
-            component = star_components(component.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
-        members = left.where("not chosen").select("bucket", "node")
-        representatives *= GROWTH
-    return component
+    rest = saved(_unsettled(members, component))
+    if rest.isEmpty():
+        return component
+    links = _remaining_links(rest, texts, similarity)
+    return star_components(component.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
 
 
 def _classes(docs: DataFrame, id_column: str, similarity: float) -> DataFrame:
