@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attendlens.functions.text import letter_key
+from attendlens.functions.text import letter_key, strip_spaces
 from attendlens.functions.timestamps import format_iso, parse_meeting_time
 from attendlens.operators.numbering import number_rows
 from attendlens.schema import (
+    EMAIL,
     END_TEXT,
     EVENT_BODY_PREFIX,
     EVENT_COLUMNS,
     EVENT_TITLE_CHARS,
+    LETTER,
     LINK,
     NO,
     START_TEXT,
@@ -83,6 +85,31 @@ def calendar_events(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return as_events(number_rows(event_rows(rows, keep), event_order(), id_col="event_no"), keep)
 
 
+def team_events(rows: DataFrame) -> DataFrame:
+    """One event per team, letter and start, with the addresses of all who were assigned to it.
+
+    Where rows of an event differ, the first title and location in code-point order and the latest
+    end count.  Rows without letter, team or start are no events.
+    """
+    email = F.lower(strip_spaces(F.col(EMAIL)))
+    timed = with_meeting_times(rows).select(
+        F.col(TEAM).alias("calendarId"),
+        letter_key(F.col(LETTER)).alias("letter"),
+        format_iso(F.col("start_ts")).alias("start"),
+        F.substring(SUMMARY, 1, EVENT_TITLE_CHARS).alias("title"),
+        format_iso(F.col("end_ts")).alias("end"),
+        F.col(LINK).alias("location"),
+        F.when(~email.isin("", "-"), email).alias("email"),
+    )
+    key = ["calendarId", "letter", "start"]
+    events = timed.dropna(subset=key).groupBy(*key).agg(
+        F.min("title").alias("title"), F.max("end").alias("end"), F.min("location").alias("location"), F.sort_array(F.collect_set("email")).alias("attendees")
+    )
+    uid = F.concat(F.sha2(F.to_json(F.array(*key)), 256), F.lit("@attendlens"))
+    end = F.when(F.col("end") > F.col("start"), F.col("end")).alias("end")
+    return events.select("calendarId", uid.alias("uid"), "letter", "title", "start", end, "location", "attendees")
+
+
 def first_day(events: DataFrame) -> Column:
     return F.to_date(F.col("start_ts"))
 

@@ -6,11 +6,13 @@ list selects nothing and returns zero rows with the usual schema.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attendlens.functions.text import strip_spaces
 from attendlens.operators import calendar, schedule, summaries
 from attendlens.operators.selection import keep_selected
 from attendlens.schema import (
@@ -23,12 +25,11 @@ from attendlens.schema import (
     STATUS,
     TEAM,
 )
+from attendlens.sources.feeds import write_calendars
 from attendlens.sources.outputs import new_run_root, output_root, replace_table
 from attendlens.sources.sinks import read_csv_back, write_single_csv
 from attendlens.sources.tables import read_sheet
 
-# Month shown by a scheduled run of the month view when no anchor is given.
-DEFAULT_MONTH_ANCHOR = "2025-03-15"
 # Search run by a scheduled run of the schedule search when no terms are given.
 DEFAULT_SEARCH = {"Asal_Naskah": "internal", "Status_Kehadiran": "hadir"}
 
@@ -131,12 +132,26 @@ def team_calendar_events(
     return calendar.calendar_events(rows).select(*EVENT_COLUMNS)
 
 
+def team_calendar_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's meetings, one event a letter and start with its attendees; also written as
+    calendar files under ``team_calendar_feeds`` in the output folder.
+
+    An event's ``uid`` follows from its team, letter and start, so subscribers keep their events when
+    the files are replaced.
+    """
+    events = calendar.team_events(read_sheet(spark, tables_dir))
+    written = replace_table(spark, events, new_run_root(spark, "team_calendar_feeds"), "team_events")
+    write_calendars(written, output_root(spark), "team_calendar_feeds", dt.datetime.now(dt.timezone.utc))
+    return written
+
+
 def calendar_month_view(
-    spark: SparkSession, tables_dir: str, anchor: str = DEFAULT_MONTH_ANCHOR
+    spark: SparkSession, tables_dir: str, anchor: str | None = None
 ) -> DataFrame:
-    """Events on each day of the six-week, Monday-first grid of ``anchor``'s month."""
+    """Events on each day of the six-week, Monday-first grid of ``anchor``'s month, by default the
+    present one."""
     events = calendar.calendar_events(read_sheet(spark, tables_dir))
-    return calendar.month_view(events, anchor)
+    return calendar.month_view(events, anchor or dt.date.today().isoformat())
 
 
 def daily_meeting_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +205,7 @@ def recipient_schedule(
 def attended_without_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (team, recipient): attended assignments still lacking minutes."""
     rows = read_sheet(spark, tables_dir).where(
-        (F.col(STATUS) == "HADIR") & F.coalesce(F.trim(F.col(MINUTES)) == "", F.lit(True))
+        (F.col(STATUS) == "HADIR") & F.coalesce(strip_spaces(F.col(MINUTES)) == "", F.lit(True))
     )
     return rows.groupBy(TEAM, RECIPIENT).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -53,11 +53,16 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version(root: str, name: str) -> str:
+    """Where the next version of table ``name`` goes."""
+    return f"{root.rstrip('/')}/{name}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, root: str, name: str, rows_per_file: int = 0) -> str:
     """Write ``df`` as a new complete version of table ``name``; return the version path.
 
     ``rows_per_file`` bounds the rows of a file; 0 leaves it to Spark."""
-    version = f"{root.rstrip('/')}/{name}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(root, name)
     df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(version)
     return version
 
