@@ -27,15 +27,23 @@ YEAR_LAST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})"
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 
+def separate_with_t(text: Column) -> Column:
+    """Every space made the ``T`` between date and time."""
+    return F.translate(text, " ", "T")
+
+
+def pad_hour(text: Column) -> Column:
+    """A one-digit hour after ``T`` padded: ``T9:`` becomes ``T09:``."""
+    return F.regexp_replace(text, r"T(\d):", "T0$1:")
+
+
 def clean_time_text(text: Column, day_first: bool = False) -> Column:
     """Rewrite a sheet time into ISO shape (steps 1-3 of the rule); no validation yet.
 
     ``day_first`` reads a date that ends in the year as day-month-year.
     """
     trimmed = F.trim(text, F.lit(WHITE_SPACE))
-    with_t = F.translate(trimmed, " ", "T")
-    padded = F.regexp_replace(with_t, r"T(\d):", "T0$1:")
-    dashed = F.translate(padded, "/", "-")
+    dashed = F.translate(pad_hour(separate_with_t(trimmed)), "/", "-")
     return F.regexp_replace(dashed, YEAR_LAST_PATTERN, "$3-$2-$1" if day_first else "$3-$1-$2")
 
 

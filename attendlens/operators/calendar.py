@@ -49,26 +49,42 @@ def event_order() -> list[Column]:
     ]
 
 
+def event_title(summary: str = SUMMARY) -> Column:
+    return F.substring(summary, 1, EVENT_TITLE_CHARS)
+
+
+def event_body(team: str = TEAM) -> Column:
+    """``Disposisi ke: <team>``, with ``NA`` for a missing team."""
+    return F.concat(F.lit(EVENT_BODY_PREFIX), F.coalesce(team, F.lit("NA")))
+
+
 def event_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """What numbering and events need of each row: only the short title travels through the sort,
     never the full letter summary."""
     return with_meeting_times(rows).select(
-        NO, TEAM, F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"), LINK, "start_ts", "end_ts", *keep
+        NO, TEAM, event_title().alias("title"), LINK, "start_ts", "end_ts", *keep
     )
 
 
-def as_events(numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``event_rows`` with their number ``event_no``, as calendar events."""
-    return numbered.select(
-        F.col("event_no").cast("string").alias("id"),
+def event_fields() -> list[Column]:
+    """The event columns that follow from a row of ``event_rows``: all but the id."""
+    return [
         F.col(TEAM).alias("calendarId"),
-        "title",
+        F.col("title"),
         format_iso(F.col("start_ts")).alias("start"),
         format_iso(F.col("end_ts")).alias("end"),
         F.lit(False).alias("isAllDay"),
         F.lit("time").alias("category"),
         F.col(LINK).alias("location"),
-        F.concat(F.lit(EVENT_BODY_PREFIX), F.coalesce(F.col(TEAM), F.lit("NA"))).alias("body"),
+        event_body().alias("body"),
+    ]
+
+
+def as_events(numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``event_rows`` with their number ``event_no``, as calendar events."""
+    return numbered.select(
+        F.col("event_no").cast("string").alias("id"),
+        *event_fields(),
         "event_no",
         "start_ts",
         "end_ts",
@@ -96,7 +112,7 @@ def team_events(rows: DataFrame) -> DataFrame:
         F.col(TEAM).alias("calendarId"),
         letter_key(F.col(LETTER)).alias("letter"),
         format_iso(F.col("start_ts")).alias("start"),
-        F.substring(SUMMARY, 1, EVENT_TITLE_CHARS).alias("title"),
+        event_title().alias("title"),
         format_iso(F.col("end_ts")).alias("end"),
         F.col(LINK).alias("location"),
         F.when(~email.isin("", "-"), email).alias("email"),

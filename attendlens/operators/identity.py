@@ -3,9 +3,9 @@
 A recipient cell may hold one name or several joined by ``;``, with academic titles
 (``Drs.``, ``dr.``, ``Ir.`` before the name; ``, M.Si.``, ``, S.Kom.`` after it), odd case and
 padding.  Each name is reduced to a key: titles removed, white space squashed, lower case.
-Keys that share an e-mail address and have the same initials are the same person (``budi s.`` and
-``budi santoso``); other people may share an office mailbox.  Keys and addresses form a graph and
-its connected components are the people.
+A shortened key is the person whose full name it fits, if both have used the same e-mail address and
+no other name there fits (``budi s.`` and ``budi santoso``).  People who merely share an office mailbox
+stay apart.  These links form a graph and its connected components are the people.
 """
 
 from __future__ import annotations
@@ -49,14 +49,24 @@ def name_mentions(rows: DataFrame, recipient: str, email: str) -> DataFrame:
     ).where(F.col("name_key").isNotNull())
 
 
+def _full_names(mentions: DataFrame) -> DataFrame:
+    """(name_key, full_key): shortened keys and the one full name of their address that they fit."""
+    words = F.split("name_key", " ")
+    is_short = F.exists(words, lambda word: word.rlike(r"^.$|\.$"))
+    initials = F.regexp_replace("name_key", r"(\S)\S*", "$1").alias("initials")
+    used = mentions.where(F.col("email").isNotNull()).select("email", initials, "name_key", words.alias("words"), is_short.alias("short")).distinct()
+    full = used.where("not short").select("email", "initials", F.col("name_key").alias("full_key"), F.col("words").alias("full_words"))
+    stands_for = F.forall(F.zip_with("full_words", "words", lambda whole, part: F.startswith(whole, F.rtrim(part, F.lit(".")))), lambda fits: fits)
+    fitting = used.where("short").join(full, ["email", "initials"]).where(stands_for)
+    return fitting.groupBy("email", "name_key").agg(F.min("full_key").alias("full_key"), F.max("full_key").alias("other")).where("full_key = other").select("name_key", "full_key")
+
+
 def resolve(mentions: DataFrame) -> DataFrame:
-    """Map every name key to a person: the smallest key linked to it through shared e-mails."""
+    """Map every name key to a person: the smallest key among those that name the same one."""
     keys = mentions.select("name_key").distinct()
     ids = number_rows(keys, [F.col("name_key").asc()], id_col="node")
-    initials = F.regexp_replace("name_key", r"(\S)\S*", "$1").alias("initials")
-    links = mentions.where(F.col("email").isNotNull()).select("name_key", "email", initials).distinct()
-    hubs = links.join(ids, "name_key").groupBy("email", "initials").agg(F.min("node").alias("hub"))
-    edges = links.join(ids, "name_key").join(hubs, ["email", "initials"]).select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    shortened = _full_names(mentions).join(ids.select("name_key", F.col("node").alias("u")), "name_key")
+    edges = shortened.join(ids.select(F.col("name_key").alias("full_key"), F.col("node").alias("v")), "full_key").select("u", "v")
     components = star_components(edges)
     resolved = ids.join(components, "node", "left").withColumn("component", F.coalesce(F.col("component"), F.col("node")))
     names = ids.select(F.col("node").alias("component"), F.col("name_key").alias("person_key"))

@@ -13,13 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attendlens.functions.timestamps import format_display, format_iso, parse_meeting_time
+from attendlens.functions.timestamps import format_display, format_iso, pad_hour, parse_meeting_time, separate_with_t
 from attendlens.operators import calendar, summaries
 from attendlens.operators.numbering import number_rows
 from attendlens.operators.selection import keep_selected
 from attendlens.schema import (
-    EVENT_BODY_PREFIX,
-    EVENT_TITLE_CHARS,
     KNOWN_STATUSES,
     LINK,
     NO,
@@ -27,7 +25,6 @@ from attendlens.schema import (
     SCHEDULE_COLUMNS,
     START_TEXT,
     STATUS,
-    SUMMARY,
     TEAM,
 )
 from attendlens.sources.tables import read_sheet
@@ -38,18 +35,7 @@ DISPLAY_LABELS = [label.replace("_", " ") for _, label in SCHEDULE_COLUMNS]
 
 def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event fields derived per row, before numbering: parsed times, title, constants, body."""
-    timed = calendar.with_meeting_times(read_sheet(spark, tables_dir))
-    return timed.select(
-        NO,
-        F.col(TEAM).cast("string").alias("calendarId"),
-        F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"),
-        format_iso(F.col("start_ts")).alias("start"),
-        format_iso(F.col("end_ts")).alias("end"),
-        F.lit(False).alias("isAllDay"),
-        F.lit("time").alias("category"),
-        F.col(LINK).cast("string").alias("location"),
-        F.concat(F.lit(EVENT_BODY_PREFIX), F.coalesce(F.col(TEAM), F.lit("NA"))).alias("body"),
-    )
+    return calendar.event_rows(read_sheet(spark, tables_dir)).select(NO, *calendar.event_fields())
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +110,7 @@ def percent_of_team(spark: SparkSession, tables_dir: str, teams: Sequence[str] |
 def chronological_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(row_id, no)``: every row numbered 1..N by start time, then serial number."""
     timed = calendar.with_meeting_times(read_sheet(spark, tables_dir)).select(
-        NO, TEAM, F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"), LINK, "start_ts", "end_ts"
+        NO, TEAM, calendar.event_title().alias("title"), LINK, "start_ts", "end_ts"
     )
     return number_rows(timed, calendar.event_order(), id_col="row_id").select("row_id", NO)
 
@@ -150,13 +136,13 @@ def sort_by_percent(spark: SparkSession, tables_dir: str, teams: Sequence[str] |
 
 def normalize_datetime_separator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start texts with every space replaced by ``T``."""
-    return read_sheet(spark, tables_dir).select(NO, START_TEXT, F.translate(F.col(START_TEXT), " ", "T").alias("normalized"))
+    return read_sheet(spark, tables_dir).select(NO, START_TEXT, separate_with_t(F.col(START_TEXT)).alias("normalized"))
 
 
 def pad_single_digit_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start texts with a one-digit hour after ``T`` padded (``T9:`` becomes ``T09:``)."""
-    with_t = F.translate(F.col(START_TEXT), " ", "T")
-    return read_sheet(spark, tables_dir).select(NO, START_TEXT, F.regexp_replace(with_t, r"T(\d):", "T0$1:").alias("padded"))
+    padded = pad_hour(separate_with_t(F.col(START_TEXT)))
+    return read_sheet(spark, tables_dir).select(NO, START_TEXT, padded.alias("padded"))
 
 
 def format_iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +157,7 @@ def format_display_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truncate_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 50 characters of each letter summary."""
-    return read_sheet(spark, tables_dir).select(NO, F.substring(F.col(SUMMARY), 1, EVENT_TITLE_CHARS).alias("title"))
+    return read_sheet(spark, tables_dir).select(NO, calendar.event_title().alias("title"))
 
 
 def cast_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +169,4 @@ def cast_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prefix_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event body ``Disposisi ke: <team>``, ``NA`` for a missing team."""
-    return read_sheet(spark, tables_dir).select(
-        NO, F.concat(F.lit(EVENT_BODY_PREFIX), F.coalesce(F.col(TEAM), F.lit("NA"))).alias("body")
-    )
-
-
+    return read_sheet(spark, tables_dir).select(NO, calendar.event_body().alias("body"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attendlens.functions.text import strip_spaces
 from attendlens.schema import SHEET_COLUMNS, SHEET_SCHEMA
 
 SHEET_TABLE = "disposition_log"
@@ -68,7 +69,7 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .csv(paths)
     )
     cleaned = [
-        F.when(F.trim(F.col(c)).isin("", "NA"), None).otherwise(F.trim(F.col(c))).alias(c)
+        F.when(~strip_spaces(F.col(c)).isin("", "NA"), strip_spaces(F.col(c))).alias(c)
         for c in SHEET_COLUMNS
     ]
     typed = raw.select(*cleaned)

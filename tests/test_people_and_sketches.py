@@ -222,3 +222,18 @@ def test_identity_resolution_on_made_up_names(spark, tmp_path):
     assert got[("Sari Dewi; Budi Santoso", "Sari Dewi")] == "sari dewi"
     assert got[("Sari Dewi", "Sari Dewi")] == "sari dewi"
     assert got[("Tono", "Tono")] == "tono"
+
+
+def test_colleagues_with_one_mailbox_stay_apart(spark):
+    from attendlens.operators.identity import resolve
+
+    # Made-up names that share an office address, and initials that fit both or one of them.
+    mentions = [(name, "kantor@x.example") for name in ("budi santoso", "bambang sutrisno", "b. s.", "bambang s.", "budi t.")]
+    found = {r.name_key: r.person_key for r in resolve(spark.createDataFrame(mentions, "name_key string, email string")).collect()}
+    assert found == {
+        "budi santoso": "budi santoso",
+        "bambang sutrisno": "bambang s.",
+        "bambang s.": "bambang s.",
+        "b. s.": "b. s.",
+        "budi t.": "budi t.",
+    }
