@@ -34,7 +34,7 @@ from attendlens.llm.wordarrays import Texts, text_slices, texts_of, words_of
 from attendlens.sources.outputs import new_run_root
 
 BATCH_SEQUENCES = 256
-#: Words whose ids a task remembers; beyond it, it starts afresh.
+#: Words whose ids a task remembers; beyond it, it forgets those that it has not met lately.
 REMEMBERED_WORDS = 400_000
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SMALL = np.arange(256, dtype=np.uint8)
@@ -58,6 +58,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.stems: dict[str, bytes] = {}
         self._forget()
         self.cuts: dict[str, bool] = {}
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -69,8 +70,9 @@ class Encoder:
 
     def _forget(self) -> None:
         """Start with no known words: ``hashes`` is sorted, ``places`` tells where the ids of
-        each are in ``ids``, from ``starts`` on."""
-        self.stems: dict[str, bytes] = {}
+        each are in ``ids``, from ``starts`` on.  Stems, which cost most to encode, are kept for one
+        more turn, and longer if they are met again."""
+        self.older, self.stems = self.stems, {}
         self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
@@ -139,7 +141,9 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         cut = [self._cut(word) for word in words]
-        new = list({part for parts in cut for part in parts}.difference(self.stems))
+        missing = {part for parts in cut for part in parts}.difference(self.stems)
+        self.stems.update((part, self.older[part]) for part in missing & self.older.keys())
+        new = list(missing.difference(self.stems))
         for start in range(0, len(new), 1000):
             some = new[start : start + 1000]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
