@@ -7,8 +7,8 @@ the best sequence of languages, where every change of language costs ``switch_pe
 single foreign-looking words do not break a span.  A text's language is the one whose spans hold
 most letters; its score is the share of letters in those spans.
 
-Trigrams are hashed into ``BUCKETS`` counters and only languages with at least one in
-``MAX_LANGUAGES`` training texts are learned, which bounds the model whatever the corpus size.
+Every language that a training text names is learned.  Trigrams are hashed into ``BUCKETS`` counters,
+so the model takes 256 KB a language whatever the corpus size.
 
 Defined results for odd rows: a null text, or one without a letter, is ``und`` with score 0.
 Repeated rows get equal results, ties go to the language first in code point order, and
@@ -30,8 +30,11 @@ from attendlens.llm.wordarrays import row_of_each, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-MAX_LANGUAGES = 500
 MIN_SCRIPT_SHARE = 0.01
+#: Chance that a trigram is none that training has shown; equal for common and rare languages.
+UNSEEN = 0.01
+#: Counts that a task holds before it adds up those of equal trigrams.
+HELD_COUNTS = 1 << 21
 
 #: Letter ranges by script (first code point, last code point, script).
 SCRIPT_RANGES = (
@@ -59,6 +62,16 @@ def _script_bits() -> np.ndarray:
 _BITS = _script_bits()
 
 
+def _scripts_of(codes: np.ndarray) -> np.ndarray:
+    """The script bit of each code point, 0 for those that are no letters."""
+    found = _BITS[codes & 0xFFFF]
+    far = np.flatnonzero(codes >= len(_BITS))
+    if len(far):
+        different, which = np.unique(codes[far], return_inverse=True)
+        found[far] = np.array([chr(c).isalpha() << (len(SCRIPTS) - 1) for c in different], np.uint32)[which]
+    return found
+
+
 @dataclass
 class _Letters:
     """Words of some texts: trigram buckets by position, first position and letter count of
@@ -75,7 +88,7 @@ def _letters(texts: list[str | None]) -> _Letters:
     lowered = [(x or "").lower() for x in texts]
     codes = np.frombuffer(" ".join(lowered).encode("utf-32-le", "surrogatepass") + b"\x20\0\0\0", np.uint32)
     offsets = np.concatenate([[0], np.cumsum([len(x) + 1 for x in lowered])])
-    script = np.where(codes < len(_BITS), _BITS[codes & 0xFFFF], np.uint32(1 << (len(SCRIPTS) - 1)))
+    script = _scripts_of(codes)
     letter = script > 0
     # Everything but letters separates words and counts as one edge symbol.
     folded = np.where(letter, codes, np.uint32(0))
@@ -96,19 +109,32 @@ def _count_trigrams(languages: list[str]):
     place = {x: k for k, x in enumerate(languages)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams = np.zeros((len(languages), BUCKETS), np.int64)
         scripts = np.zeros((len(languages), len(SCRIPTS)), np.int64)
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+        def add_up() -> None:
+            different, which = np.unique(np.concatenate(keys), return_inverse=True)
+            counts[:] = [np.bincount(which, np.concatenate(counts), len(different)).astype(np.int64)]
+            keys[:] = [different]
+
         for part in text_slices(batches):
             found = _letters(part.column("text").to_pylist())
             language = np.array([place[x] for x in part.column("lang").to_pylist()], np.int64)
             of_word = language[row_of_each(found.rows)]
-            keys = np.repeat(of_word, found.letters) * BUCKETS + found.buckets
-            trigrams += np.bincount(keys, minlength=trigrams.size).reshape(trigrams.shape)
+            # Only the languages of these texts take up room.
+            here, own = np.unique(of_word, return_inverse=True)
+            n = np.bincount(np.repeat(own, found.letters) * BUCKETS + found.buckets)
+            seen = np.flatnonzero(n)
+            keys.append(here[seen // BUCKETS] * BUCKETS + seen % BUCKETS if len(seen) else seen)
+            counts.append(n[seen])
+            if sum(map(len, keys)) > HELD_COUNTS:
+                add_up()
             for k in range(len(SCRIPTS)):
                 scripts[:, k] += np.bincount(of_word[found.scripts >> np.uint32(k) & np.uint32(1) > 0], minlength=len(languages))
-        for kind, counts in ((0, trigrams), (1, scripts)):
-            language, key = np.nonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind)), pa.array(language), pa.array(key), pa.array(counts[language, key])], ["kind", "language", "key", "n"])
+        add_up()
+        language, script = np.nonzero(scripts)
+        for kind, of, key, n in ((0, keys[0] // BUCKETS, keys[0] % BUCKETS, counts[0]), (1, language, script, scripts[language, script])):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind)), pa.array(of), pa.array(key), pa.array(n)], ["kind", "language", "key", "n"])
 
     return run
 
@@ -129,9 +155,12 @@ class LanguageModel:
         names, shares, spans = [UNKNOWN] * len(texts), np.zeros(len(texts)), [[] for _ in texts]
         if not self.languages or not len(found.starts):
             return names, shares, spans
-        score = np.stack([np.add.reduceat(one[found.buckets], found.starts) for one in self.scores], axis=1)
         allowed = (found.scripts[:, None] & self.scripts[None, :]) > 0
-        score[~allowed & allowed.any(axis=1)[:, None]] = -1e6
+        # Words in a script that no language is known to use may be in any.
+        allowed |= ~allowed.any(axis=1)[:, None]
+        score = np.full(allowed.shape, -1e6)
+        for k in np.flatnonzero(allowed.any(axis=0)):
+            score[:, k] = np.where(allowed[:, k], np.add.reduceat(self.scores[k][found.buckets], found.starts), -1e6)
         for row in np.flatnonzero(words):
             own = slice(found.rows[row], found.rows[row + 1])
             path = best_path(score[own], self.switch_penalty)
@@ -182,19 +211,17 @@ def best_path(score: np.ndarray, penalty: float) -> np.ndarray:
 def fit_languages(training: DataFrame, switch_penalty: float = 25.0) -> LanguageModel:
     """Learn from all rows of ``training`` (text, lang) that have both."""
     rows = bare(training, "text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count()
-    total = sizes.agg(F.sum("count").alias("total"))
-    common = sizes.join(F.broadcast(total), F.col("count") * MAX_LANGUAGES >= F.col("total"))
-    languages = sorted(row["lang"] for row in common.select("lang").collect())
+    languages = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.uint32), switch_penalty)
-    counted = rows.where(F.col("lang").isin(languages)).mapInArrow(_count_trigrams(languages), "kind long, language long, key long, n long")
+    counted = rows.mapInArrow(_count_trigrams(languages), "kind long, language long, key long, n long")
     table = counted.groupBy("kind", "language", "key").agg(F.sum("n").alias("n")).toPandas()
-    trigrams, scripts = np.full((BUCKETS, len(languages)), 0.5), np.zeros((len(SCRIPTS), len(languages)))
+    trigrams, scripts = np.zeros((len(languages), BUCKETS), np.float32), np.zeros((len(SCRIPTS), len(languages)))
     of = table[table.kind == 0]
-    trigrams[of.key, of.language] += of.n
+    trigrams[of.language, of.key] = of.n
     of = table[table.kind == 1]
     scripts[of.key, of.language] = of.n
     used = scripts >= MIN_SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=0))
     bits = (used * (1 << np.arange(len(SCRIPTS)))[:, None]).sum(axis=0).astype(np.uint32)
-    return LanguageModel(languages, np.log(trigrams / trigrams.sum(axis=0)).T.astype(np.float32), bits, switch_penalty)
+    trigrams *= (1 - UNSEEN) / np.maximum(1, trigrams.sum(axis=1, keepdims=True))
+    return LanguageModel(languages, np.log(trigrams + np.float32(UNSEEN / BUCKETS)), bits, switch_penalty)
