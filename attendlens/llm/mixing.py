@@ -32,7 +32,9 @@ from attendlens.llm.frames import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-SHARD_BLOCKS = 64
+SHARD_BLOCKS, SHARD_SLICES = 64, 8
+#: Columns that the mix adds to documents or needs on the way.
+ADDED = ("size", "draw", "source_size", "target", "block", "shards")
 
 
 def word_count(text: str | Column) -> Column:
@@ -157,8 +159,7 @@ def shard_blocks(quotas: DataFrame, seed: int) -> DataFrame:
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", block_words: int = 1_000_000, seed: int = 0) -> DataFrame:
     """Add to ``docs`` (text, source, ``id_column``): ``size`` in words, ``source_size`` and
     ``target`` of its source, and ``shards``, the shard of each copy that the mix takes."""
-    added = ("size", "draw", "source_size", "target", "block", "shards")
-    docs = docs.drop(*added).withColumns({"size": word_count("text"), "draw": F.xxhash64(F.lit(seed), id_column, "text")})
+    docs = docs.drop(*ADDED).withColumns({"size": word_count("text"), "draw": F.xxhash64(F.lit(seed), id_column, "text")})
     sizes = saved(docs.select("source", "draw", "size"))
     targets = saved(source_targets(sizes))
     number = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
@@ -181,7 +182,13 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", block_words: int = 1
 
 
 def mixed_rows(docs: DataFrame, id_column: str = "doc_id", block_words: int = 1_000_000, seed: int = 0) -> DataFrame:
-    """The mix itself: every row of ``docs`` once for each copy taken, shard by shard, shuffled
-    inside each shard.  Columns are those of ``docs``."""
-    mixed = mix_sources(docs, id_column, block_words, seed).withColumn("shard", F.explode("shards"))
-    return mixed.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 1), id_column, "text")).select(docs.columns)
+    """The mix itself: every row of ``docs`` once for each copy taken.  Columns are those of ``docs``.
+
+    Each shard lies in ``SHARD_SLICES`` partitions, dealt and shuffled by a hash, so no task needs
+    room for a whole shard."""
+    # Columns of the input that are named like the mix's own wait under another name.
+    renamed = {name: f"__{name}" for name in docs.columns if name in (*ADDED, "shard")}
+    mixed = mix_sources(docs.withColumnsRenamed(renamed), id_column, block_words, seed).withColumn("shard", F.explode("shards"))
+    shuffled = F.xxhash64(F.lit(seed + 1), id_column, "text")
+    slices = mixed.repartition("shard", F.pmod(shuffled, F.lit(SHARD_SLICES)))
+    return slices.sortWithinPartitions("shard", shuffled).select([F.col(renamed.get(name, name)).alias(name) for name in docs.columns])

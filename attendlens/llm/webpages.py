@@ -6,7 +6,9 @@ log-odds of being inside the content, counted by Spark over all pages that label
 with one ``<article>`` or ``<main>`` element; they then also serve pages without such a label.
 
 The text of elements that are never content (menus, headers, footers, sidebars, forms, scripts,
-adverts, notices, comments) is left out, also inside the stretch.
+adverts, notices, comments) is left out, also inside the stretch.  A class or id alone does not
+condemn an element that holds the labelled content or, unless it names reader comments, most of the
+page's words: ``content has-sidebar`` is no sidebar.
 
 Defined results for odd rows: null and empty pages and pages without words give an empty text;
 unclosed elements end where the page does, except those that would be left out, of which only
@@ -43,6 +45,8 @@ HINTS = re.compile(
     r"notice|popup|promo|promoted|related|replies|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Hints that hold however long the element is.
+COMMENT_HINTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[/!?a-zA-Z][^>]*>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -55,10 +59,10 @@ class Page:
     """Texts and tags of a page in order.  Text k stands before tag k."""
 
     def __init__(self, source: str | None):
-        source = _RAW.sub(" ", source or "")
+        source = _RAW.sub("", source or "")
         self.texts, self.names, self.closing = [], [], []
         opened: dict[str, list[int]] = {}
-        partner, unwanted, at = {}, [], 0
+        partner, unwanted, hinted, at = {}, [], {}, 0
         for number, tag in enumerate(_TAG.finditer(source)):
             self.texts.append(source[at : tag.start()])
             at = tag.end()
@@ -67,9 +71,11 @@ class Page:
             self.closing.append(bool(tag[1]))
             if not tag[1]:
                 opened.setdefault(name, []).append(number)
-                hinted = tag[3] and any(HINTS.search(" ".join(filter(None, x))) for x in _NAMED.findall(tag[3]))
-                if name in LEFT_OUT or (hinted and name not in ("body", "html", "article", "main")) or (name == "header" and not opened.get("article")):
+                named = " ".join(part for found in _NAMED.findall(tag[3] or "") for part in found)
+                if name in LEFT_OUT or (name == "header" and not opened.get("article")):
                     unwanted.append(number)
+                elif name not in ("body", "html", "article", "main") and HINTS.search(named):
+                    hinted[number] = named
             elif opened.get(name):
                 partner[opened[name].pop()] = number
         self.texts.append(source[at:])
@@ -77,6 +83,14 @@ class Page:
         self.left_out = np.zeros(len(self.texts), bool)
         for first in unwanted:
             self.left_out[first + 1 : partner.get(first, first) + 1] = True
+        if hinted:
+            words = np.array([len(text.split()) for text in self.texts]) * ~self.left_out
+            until, labelled = np.concatenate([[0], np.cumsum(words)]), self.content or (-1, -1)
+            for first, named in hinted.items():
+                last = partner.get(first, first)
+                most = 2 * (until[last + 1] - until[first + 1]) > until[-1] and not COMMENT_HINTS.search(named)
+                if not (most or first < labelled[0] <= labelled[1] <= last):
+                    self.left_out[first + 1 : last + 1] = True
 
     def _labelled(self, partner: dict[int, int]) -> tuple[int, int] | None:
         """First and last text of the page's only article or main element."""
