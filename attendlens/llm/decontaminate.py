@@ -6,9 +6,13 @@ and Myers, 2006).  Every document is scanned for q-grams of the passages; hits a
 overlapping bands of diagonals; bands that reach the bound are verified by an alignment that
 stays inside the band.  The edit budget is ``EDIT_SHARE`` of the passage.
 
+A q-gram that a passage repeats often, such as a run of dashes, would hit on very many diagonals, so
+it does not count; the bound falls by as many.  Passages that hold little else are looked for
+differently: a stretch of text with enough of their q-grams, on whatever diagonals, is aligned.
+
 Texts are compared as UTF-8 bytes with ASCII letters in lower case and white space as spaces.
 Passages go to the tasks in blocks of at most ``BLOCK_BYTES``, one scan of the documents a
-block, so a task's memory does not grow with the benchmark.
+block.  Between scans the documents are saved, so a task's memory does not grow with the benchmark.
 
 Defined results for odd rows: null and empty texts contain nothing; passages that are null or
 shorter than ``Q`` bytes are no evidence and are skipped; repeated documents are each reported;
@@ -25,10 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendlens.llm.frames import append_columns
+from attendlens.llm.frames import append_columns, saved
 from attendlens.llm.wordarrays import IS_SPACE, Texts, mix, texts_of
 
-Q, EDIT_SHARE = 12, 0.05
+#: With ten bytes, one edit leaves a q-gram of the shortest passage that allows one.
+Q, EDIT_SHARE = 10, 0.05
+#: How often a passage may hold a q-gram that counts.
+OFTEN = 4
+#: Diagonals aligned at a time when a passage has no band.
+ALIGNED = 1 << 14
 BLOCK_BYTES = 1 << 23
 FOUND = "array<struct<item_id:long,first_char:long,edits:long>>"
 _FILTER_BITS = 22
@@ -54,7 +63,7 @@ def _quick_grams(data: np.ndarray) -> np.ndarray:
         whole = (len(data) - start) // 4
         packed[start::4] = data[start : start + 4 * whole].view(np.uint32)
     rolled = packed[:count] * np.uint32(0x9E3779B1)
-    for place, factor in zip(range(4, Q, 4), (0x85EBCA77, 0xC2B2AE3D)):
+    for place, factor in zip((4, Q - 4), (0x85EBCA77, 0xC2B2AE3D)):
         rolled += packed[place : place + count] * np.uint32(factor)
     return rolled
 
@@ -74,15 +83,27 @@ class PassageIndex:
         self.ids = np.array([_NO_ID if x is None else x for x, _ in items], np.int64)
         self.texts = [_FOLD[np.frombuffer(text.encode(), np.uint8)] for _, text in items]
         self.budget = np.array([edit_budget(len(x)) for x in self.texts], np.int64)
-        self.bound = np.maximum(1, np.array([len(x) for x in self.texts]) - Q + 1 - Q * self.budget)
         grams = [_grams(x, np.arange(len(x) - Q + 1)) for x in self.texts]
-        keys, item, place = np.concatenate(grams), np.repeat(np.arange(len(grams)), list(map(len, grams))), np.concatenate([np.arange(len(x)) for x in grams])
+        counted = [self._counted(x) for x in grams]
+        self.bound = np.array([x.sum() for x in counted]) - Q * self.budget
+        # What must be left of all q-grams, wherever they stand.
+        self.repetitive = {k: (np.unique(grams[k]), len(grams[k]) - Q * int(self.budget[k])) for k in np.flatnonzero(self.bound < 1).tolist()}
+        for k in self.repetitive:
+            counted[k][:] = False
+        keys, item = np.concatenate([x[c] for x, c in zip(grams, counted)]), np.repeat(np.arange(len(grams)), [c.sum() for c in counted])
+        place = np.concatenate([np.flatnonzero(c) for c in counted])
         order = np.argsort(keys, kind="stable")
         self.keys, self.item, self.place = keys[order], item[order], place[order]
         self.present = np.zeros(1 << _FILTER_BITS, bool)
         for text in self.texts:
             self.present[_quick_grams(text) >> np.uint32(32 - _FILTER_BITS)] = True
 
+    @staticmethod
+    def _counted(grams: np.ndarray) -> np.ndarray:
+        """Which q-grams of a passage it holds at most ``OFTEN`` times."""
+        _, which, times = np.unique(grams, return_inverse=True, return_counts=True)
+        return times[which] <= OFTEN
+
     def regions(self, texts: Texts) -> Iterator[tuple[int, int, int, int]]:
         """(row, item, first and last diagonal) of the bands with enough shared q-grams; a
         diagonal is the place in the row minus the place in the passage."""
@@ -116,8 +137,40 @@ class PassageIndex:
             edits, place = banded_edits(self.texts[item], data, first, last)
             if edits <= self.budget[item] and edits < found[row].get(item, (0, np.inf))[1]:
                 found[row][item] = (place, edits)
+        for item, (grams, least) in self.repetitive.items():
+            for row, first, last in self._stretches(texts, grams, least, int(self.budget[item])):
+                data = texts.data[texts.offsets[row] : texts.offsets[row + 1]]
+                place, edits = self._align(item, data, first, last)
+                if edits <= self.budget[item] and edits < found[row].get(item, (0, np.inf))[1]:
+                    found[row][item] = (place, edits)
         return found
 
+    def _stretches(self, texts: Texts, grams: np.ndarray, least: int, budget: int) -> Iterator[tuple[int, int, int]]:
+        """(row, first and last place) of parts that hold ``least`` of the ``grams`` or more, no further
+        apart than the edits of a passage can part them."""
+        at = np.flatnonzero(self.present[_quick_grams(texts.data) >> np.uint32(32 - _FILTER_BITS)])
+        found = _grams(texts.data, at)
+        at = at[grams[np.minimum(np.searchsorted(grams, found), len(grams) - 1)] == found]
+        row = np.searchsorted(texts.offsets, at, side="right") - 1
+        inside = at + Q <= texts.offsets[row + 1]
+        at, row = at[inside], row[inside]
+        cuts = np.flatnonzero((np.diff(at) > (Q + 1) * (budget + 1)) | (np.diff(row) > 0)) + 1
+        for first, end in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(at)]])):
+            if end - first >= least:
+                start = texts.offsets[row[first]]
+                yield int(row[first]), int(at[first] - start), int(at[end - 1] - start)
+
+    def _align(self, item: int, data: np.ndarray, first: int, last: int) -> tuple[int, int]:
+        """Place and edits of a passage that lies about ``first`` to ``last``: the first place within
+        the budget."""
+        budget, best = int(self.budget[item]), (0, len(self.texts[item]))
+        start = first - len(self.texts[item]) - budget
+        while start <= last + budget and best[1] > budget:
+            edits, place = banded_edits(self.texts[item], data, start, min(start + ALIGNED, last + budget))
+            best = min(best, (place, edits), key=lambda found: found[1])
+            start += ALIGNED - 2 * budget
+        return best
+
 
 def banded_edits(passage: np.ndarray, data: np.ndarray, first: int, last: int) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into a part of ``data``, on the diagonals ``first`` to
@@ -155,6 +208,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, item_column: str =
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_char", pa.int64()), ("edits", pa.int64())]))
     columns = []
     for number, block in enumerate(_blocks(benchmark, item_column)):
+        if number:
+            docs = saved(docs)
         shared = docs.sparkSession.sparkContext.broadcast(PassageIndex(block))
         columns.append(f"__block_{number}")
 
