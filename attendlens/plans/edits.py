@@ -13,10 +13,11 @@ from attendlens.functions.timestamps import utc_date
 from attendlens.operators import summaries
 from attendlens.operators.change_notices import daily_change_notices
 from attendlens.operators.edits import apply_edits, distinct_edits, edit_rejects
+from attendlens.operators.history import sheet_history
 from attendlens.operators.numbering import number_within_groups
 from attendlens.operators.selection import keep_selected
 from attendlens.schema import NO, STATUS, TEAM
-from attendlens.sources.outputs import output_root, replace_table, write_table
+from attendlens.sources.outputs import new_run_root, output_root, replace_table, write_table
 from attendlens.sources.tables import read_sheet, read_table
 
 EDITS_TABLE = "cell_edits"
@@ -66,6 +67,16 @@ def sheet_as_of(spark: SparkSession, tables_dir: str, at: str | dt.datetime = DE
     )
 
 
+def build_sheet_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every sheet row with the time in which it held; replaces table
+    ``sheet_history``."""
+    # Row ids must not change while the job runs, so the rows are written with them first.
+    numbered = read_sheet(spark, tables_dir).withColumn("row_id", F.monotonically_increasing_id())
+    rows = replace_table(spark, numbered, new_run_root(spark, "build_sheet_history"), "rows")
+    history = sheet_history(rows, read_table(spark, tables_dir, EDITS_TABLE))
+    return replace_table(spark, history, output_root(spark), "sheet_history")
+
+
 def daily_schedule_change_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day by day, the meetings that edits moved, relinked or reassigned."""
     return daily_change_notices(read_sheet(spark, tables_dir), read_table(spark, tables_dir, EDITS_TABLE))

@@ -7,20 +7,24 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attendlens.functions.text import is_known_status, letter_key, person_key
+from attendlens.functions.text import is_known_status, letter_key, person_key, strip_spaces
 from attendlens.functions.timestamps import utc_date
 from attendlens.operators import free_time
+from attendlens.operators.accounts import share_accounts
 from attendlens.operators.calendar import with_meeting_times
 from attendlens.operators.graph import star_components
 from attendlens.operators.identity import name_mentions, resolve
 from attendlens.operators.numbering import number_rows
 from attendlens.operators.selection import request_picks
 from attendlens.operators.streaks import day_summaries, fold_days
-from attendlens.schema import HADIR, LETTER, RECIPIENT, STATUS
+from attendlens.plans.edits import current_sheet
+from attendlens.schema import EMAIL, HADIR, LETTER, LINK, MINUTES, RECIPIENT, STATUS
 from attendlens.sources.tables import read_sheet, read_table
 
 # Instant a scheduled run of the upcoming-meetings report uses when none is given.
 DEFAULT_NOW = "2026-01-01T00:00:00"
+# The same for reminders.
+DEFAULT_REMINDER_TIME = "2026-10-01T00:00:00"
 # Candidate lists per person are split over this many salted groups before the final top-k.
 TOP_K_SALTS = 16
 
@@ -123,6 +127,34 @@ def upcoming_meetings_per_recipient(
     )
 
 
+def follow_up_reminders(spark: SparkSession, tables_dir: str, now: str | dt.datetime = DEFAULT_REMINDER_TIME) -> DataFrame:
+    """Each person's past meetings that lack a status or, where they attended, minutes.
+
+    The sheet is the edited one.  A reassigned row keeps its former recipient's address, so a
+    person's address is the one that most rows gave them before edits.
+    """
+    moment = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
+    rows = with_meeting_times(current_sheet(spark, tables_dir)).withColumns({"person": person_key(F.col(RECIPIENT)), "letter": letter_key(F.col(LETTER))})
+    over = F.greatest("start_ts", "end_ts") < F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    no_status, no_minutes = (F.coalesce(strip_spaces(F.col(c)) == "", F.lit(True)) for c in (STATUS, MINUTES))
+    missing = F.when(no_status, "status").when((F.col(STATUS) == HADIR) & no_minutes, "minutes")
+    due = rows.where("person is not null and letter is not null and start_ts is not null").where(over)
+    reminders = due.select("person", "letter", "start_ts", missing.alias("missing")).where("missing is not null").distinct()
+
+    address = F.lower(strip_spaces(F.col(EMAIL)))
+    used = _keyed(spark, tables_dir).select("person", F.when(~address.isin("", "-"), address).alias("email")).dropna()
+    counted = used.groupBy("person", "email").agg(F.count(F.lit(1)).alias("rows"))
+    usual = counted.groupBy("person").agg(F.min_by("email", F.struct(-F.col("rows"), "email")).alias("email"))
+    return reminders.join(usual, "person", "left").select("person", "email", "letter", "start_ts", "missing")
+
+
+def conference_account_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An account for every online meeting, as few as possible and never one for two at a time."""
+    online = F.lower(strip_spaces(F.col(LINK))).startswith("http")
+    meetings = _keyed(spark, tables_dir).where(online & F.col("letter").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
+    return share_accounts(meetings.select("letter", "start_ts", "end_ts").distinct())
+
+
 def coassignment_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circles of collaborators: people linked by being assigned the same letter.
 
