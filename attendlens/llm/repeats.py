@@ -12,6 +12,11 @@ the match is extended right and left; where the codes reach no further, the next
 suffix of the same passage continues.  Overlapping matches of a document join into one passage.
 The codes make a match end one word late in about one of 255 cases.
 
+A run that more documents hold than are compared, such as a license line, may part documents that
+share the words around it as well.  For those of its suffixes whose match could be longer, every passage
+of ``MIN_WORDS`` words about the run is hashed, and documents that share a hash share the passage.  That
+takes a fixed number of rows for each suffix, however many documents hold the run.
+
 Defined results for odd rows: null, empty and short texts have no passage; rows that share an
 id are one document, whose repeats of itself are not reported; an empty table gives no rows.
 """
@@ -31,8 +36,12 @@ from attendlens.llm.wordarrays import text_slices, texts_of, windows, words_of
 MIN_WORDS, RUN = 50, 25
 WINDOW = MIN_WORDS - RUN + 1
 NEIGHBOURS = 4
+ROWS_OUT = 50_000
 _SUFFIX = "run long, around binary, doc long, first_word long"
-_MATCH = "doc long, first_word long, last_word long, other long, edge boolean, run long, around binary"
+_MATCH = "doc long, first_word long, last_word long, other long, kind int, run long, around binary"
+#: Kinds of rows that comparing neighbours gives: a match, a suffix at the border of a partition, and a
+#: suffix of a crowded run whose match may be longer.
+MATCH, BORDER, CROWDED = range(3)
 
 
 def _sliding(values: np.ndarray, size: int, least: np.ufunc) -> np.ndarray:
@@ -70,9 +79,10 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes[chosen].view(np.int64)), flat.cast(pa.binary()), part.column("doc").take(pa.array(row)), pa.array(at - words.rows[row])], ["run", "around", "doc", "first_word"])
 
 
-def _matches(run: np.ndarray, around: np.ndarray, doc: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, ...]:
+def _matches(run: np.ndarray, around: np.ndarray, doc: np.ndarray, first_word: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     """Of sorted suffixes, the longest match of at least ``MIN_WORDS`` words with one of the
-    ``NEIGHBOURS`` nearest other documents before and after: doc, first word, end, other doc."""
+    ``NEIGHBOURS`` nearest other documents before and after: doc, first word, end, other doc.  And the
+    places of suffixes that could match further with documents beyond those."""
     n = len(run)
     change = np.flatnonzero((run[1:] != run[:-1]) | (doc[1:] != doc[:-1])) + 1
     group = np.searchsorted(change, np.arange(n), side="right")
@@ -89,7 +99,12 @@ def _matches(run: np.ndarray, around: np.ndarray, doc: np.ndarray, first_word: n
             best[:, one[longer]] = left[longer], right[longer]
             partner[one[longer]] = doc[two[longer]]
     found = np.flatnonzero(best.any(axis=0))
-    return doc[found], first_word[found] - best[0, found], first_word[found] + RUN + best[1, found], partner[found]
+    # The group that lies one further than the last one compared, before or after, has the same run, or
+    # the partition ends there.
+    near, far = starts[np.maximum(group - NEIGHBOURS - 1, 0)], starts[np.minimum(group + NEIGHBOURS + 1, len(starts) - 1)]
+    crowded = ((run[near] == run) & (group > 0)) | ((run[far] == run) & (group < len(starts) - 1)) | (run == run[0]) | (run == run[-1])
+    whole = (around > 0).sum(axis=1) <= best.sum(axis=0)
+    return (doc[found], first_word[found] - best[0, found], first_word[found] + RUN + best[1, found], partner[found]), np.flatnonzero(crowded & ~whole)
 
 
 def _columns(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -102,14 +117,33 @@ def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     if not parts:
         return
     table = pa.Table.from_batches(parts)
-    doc, first, last, other = _matches(*_columns(table))
-    none = pa.nulls(len(doc))
-    names = ["doc", "first_word", "last_word", "other", "edge", "run", "around"]
-    yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, first, last, other)), pa.array(np.zeros(len(doc), bool)), none.cast(pa.int64()), none.cast(pa.binary())], names)
+    spans, crowded = _matches(*_columns(table))
+    names = ["doc", "first_word", "last_word", "other", "kind", "run", "around"]
+    none = pa.nulls(len(spans[0]))
+    yield pa.RecordBatch.from_arrays([*map(pa.array, spans), _kinds(MATCH, len(none)), none.cast(pa.int64()), none.cast(pa.binary())], names)
     # The neighbours of the first and the last suffix lie in other partitions.
-    ends = table.take([0, table.num_rows - 1]).combine_chunks()
-    empty = pa.nulls(2, pa.int64())
-    yield pa.RecordBatch.from_arrays([ends["doc"].chunk(0), ends["first_word"].chunk(0), empty, empty, pa.array([True, True]), ends["run"].chunk(0), ends["around"].chunk(0)], names)
+    for kind, places in ((BORDER, np.array([0, table.num_rows - 1])), (CROWDED, crowded)):
+        for start in range(0, len(places), ROWS_OUT):
+            some = table.take(places[start : start + ROWS_OUT]).combine_chunks().to_batches()[0]
+            empty = pa.nulls(some.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([some["doc"], some["first_word"], empty, empty, _kinds(kind, some.num_rows), some["run"], some["around"]], names)
+
+
+def _kinds(kind: int, rows: int) -> pa.Array:
+    return pa.array(np.full(rows, kind, np.int32))
+
+
+def _crowded_matches(suffixes: DataFrame) -> DataFrame:
+    """Passages of ``MIN_WORDS`` words about the runs of ``suffixes`` that several documents share."""
+    extra = MIN_WORDS - RUN
+    each = suffixes.select("run", "around", "doc", "first_word", F.explode(F.sequence(F.lit(0), F.lit(extra))).alias("before"))
+    right, left = F.expr(f"substring(around, 1, {extra} - before)"), F.expr(f"substring(around, {WINDOW + 1}, before)")
+    # Codes are zero beyond the ends of a text.
+    inside = F.expr(f"(before = {extra} or substring(around, {extra} - before, 1) != X'00') and (before = 0 or substring(around, {WINDOW} + before, 1) != X'00')")
+    passages = each.where(inside).select(F.xxhash64("run", "before", right, left).alias("passage"), "doc", (F.col("first_word") - F.col("before")).alias("first_word"))
+    shared = passages.groupBy("passage").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    other = F.when(F.col("doc") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return passages.join(shared, "passage").select("doc", "first_word", (F.col("first_word") + MIN_WORDS).alias("last_word"), other.alias("other"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -121,10 +155,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     ordered = suffixes.orderBy("run", "around", "doc", "first_word")
     found = saved(ordered.mapInArrow(_compare_neighbours, _MATCH))
     # Two suffixes a partition: as few rows as there are tasks.
-    edges = found.where("edge").orderBy("run", "around", "doc", "first_word").toArrow()
-    spans = found.where("not edge").select("doc", "first_word", "last_word", "other")
+    edges = found.where(F.col("kind") == BORDER).orderBy("run", "around", "doc", "first_word").toArrow()
+    spans = found.where(F.col("kind") == MATCH).select("doc", "first_word", "last_word", "other")
+    spans = spans.union(_crowded_matches(found.where(F.col("kind") == CROWDED)))
     if edges.num_rows:
-        across = _matches(*_columns(edges))
+        across, _ = _matches(*_columns(edges))
         spans = spans.union(spark.createDataFrame(pa.table(dict(zip(spans.columns, across)))))
     return _joined(spans).select(F.col("doc").alias(id_column), "first_word", "n_words", "other_id")
 
