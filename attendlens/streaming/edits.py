@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attendlens.operators.edits import apply_winning_edits, edit_rejects, winning_edits
 from attendlens.schema import NO, SHEET_COLUMNS, STATUS, TEAM
-from attendlens.sources.outputs import hadoop_fs
+from attendlens.sources.outputs import checkpoint_dir, hadoop_fs
 from attendlens.streaming.batches import read_batches, write_batch
 
 EDIT_SCHEMA = T.StructType(
@@ -93,6 +93,9 @@ def winners_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
 def edits_batch(spark: SparkSession, state_dir: str, sheet: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of raw edits (idempotent for a given ``batch_id``)."""
     earlier = winners_before(spark, state_dir, batch_id)
+    # The one scan of the sheet in this batch; all further steps need only these rows.
+    checkpoint_dir(spark)
+    named = sheet.join(batch.select(NO).distinct(), NO, "left_semi").checkpoint()
     candidates = winning_edits(batch)
     prior = earlier.select(
         NO, "column", F.struct("edited_at", "edit_id", "new_value").alias("__prior")
@@ -106,11 +109,11 @@ def edits_batch(spark: SparkSession, state_dir: str, sheet: DataFrame, batch: Da
         .select(NO, "column", "new_value", "edited_at", "edit_id")
     )
     write_batch(improved, state_dir, "winners", batch_id)
-    write_batch(edit_rejects(sheet, batch), state_dir, "edit_rejects", batch_id)
+    write_batch(edit_rejects(named, batch), state_dir, "edit_rejects", batch_id)
 
     written = spark.read.schema(WINNER_SCHEMA).parquet(f"{state_dir.rstrip('/')}/winners/batch={batch_id}")
     moved = written.where(F.col("column").isin(TEAM, STATUS)).select(NO).distinct()
-    touched = sheet.join(moved, NO, "left_semi")
+    touched = named.join(moved, NO, "left_semi")
     relevant = earlier.join(moved, NO, "left_semi")
     before_rows = apply_winning_edits(touched, relevant)
     after_rows = apply_winning_edits(touched, best_winners(relevant.unionByName(written)))
