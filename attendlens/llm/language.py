@@ -195,17 +195,25 @@ def best_path(score: np.ndarray, penalty: float) -> np.ndarray:
     gain = np.concatenate([np.zeros((1, score.shape[1])), np.cumsum(score - score[:, best : best + 1], axis=0)])
     if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
         return np.full(len(score), best)
-    stay = np.arange(score.shape[1])
-    total, came = score[0].copy(), np.empty(score.shape, np.int64)
-    for k in range(1, len(score)):
-        top = int(total.argmax())
-        came[k] = np.where(total >= total[top] - penalty, stay, top)
-        total = np.maximum(total, total[top] - penalty) + score[k]
-    path = np.empty(len(score), np.int64)
-    path[-1] = total.argmax()
-    for k in range(len(score) - 1, 0, -1):
-        path[k - 1] = came[k, path[k]]
-    return path
+    # Rows are a few numbers long, for which lists are far faster than arrays.
+    rows = score.tolist()
+    total, came = rows[0], []
+    for row in rows[1:]:
+        highest = max(total)
+        least = highest - penalty
+        if min(total) >= least:
+            came.append(None)
+            total = [t + s for t, s in zip(total, row)]
+        else:
+            top = total.index(highest)
+            came.append([k if t >= least else top for k, t in enumerate(total)])
+            total = [(t if t >= least else least) + s for t, s in zip(total, row)]
+    at = total.index(max(total))
+    path = [at]
+    for back in reversed(came):
+        at = at if back is None else back[at]
+        path.append(at)
+    return np.array(path[::-1], np.int64)
 
 
 def fit_languages(training: DataFrame, switch_penalty: float = 25.0) -> LanguageModel:
