@@ -211,6 +211,16 @@ def test_requested_months_clip_a_meeting_without_end_in_sight(spark):
     assert calendar.requested_month_views(events, anchors.where("false")).count() == 0
 
 
+def test_requested_months_are_not_sorted_after_the_join(spark):
+    row = _sheet_row(1, "Rapat", "2025-03-03 9:00:00", "2025-03-03 10:00:00", "P1", "Data", "HADIR")
+    events = calendar.calendar_events(spark.createDataFrame([row] * 3, SHEET_SCHEMA))
+    anchors = spark.createDataFrame([(k, dt.date(2025, 3, 15)) for k in range(4)], "request_id long, anchor date")
+    found = calendar.requested_month_views(events, anchors)
+    assert sorted((r.request_id, r.id) for r in found.collect()) == [(k, str(n)) for k in range(4) for n in (1, 2, 3)]
+    # The views of all requests together are far larger than the sheet.
+    assert "rangepartitioning" not in found._jdf.queryExecution().toString()
+
+
 def test_written_tables_outlive_the_application(spark):
     chosen = spark.conf.get(OUTPUT_DIR_CONF)
     spark.conf.unset(OUTPUT_DIR_CONF)
