@@ -237,3 +237,11 @@ def test_colleagues_with_one_mailbox_stay_apart(spark):
         "b. s.": "b. s.",
         "budi t.": "budi t.",
     }
+
+
+def test_input_of_a_fit_is_cut_finer_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10)
+    spread = models.spread(spark.range(1000, numPartitions=9))
+    assert spread.rdd.getNumPartitions() == 100
+    assert spread.count() == 1000
+    spread.unpersist()
