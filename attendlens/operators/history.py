@@ -29,11 +29,15 @@ def sheet_history(rows: DataFrame, edits: DataFrame) -> DataFrame:
         edit = F.col(f"{when}_{name}")
         return F.when(edit.isNotNull(), edit["new_value"]).otherwise(F.col(name))
 
-    edited = rows.join(states, NO)
+    # A state without edits stands for the first version, so one join gives all versions of a row and
+    # the next version's start is found where the join put them: whole rows are shuffled once.
+    first = usable.select(NO).distinct()
+    joined = rows.where(F.col(NO).isNotNull()).join(states.unionByName(first, allowMissingColumns=True), NO, "left")
     changed = [~cell("new", c).eqNullSafe(cell("old", c)) for c in EDITABLE_COLUMNS]
-    begun = edited.where(F.exists(F.array(*changed), lambda c: c)).select(
+    versions = joined.where(F.col("edited_at").isNull() | F.exists(F.array(*changed), lambda c: c)).select(
         "row_id", F.col("edited_at").alias("valid_from"), *[cell("new", c).alias(c) if c in EDITABLE_COLUMNS else F.col(c) for c in SHEET_COLUMNS]
     )
-    versions = rows.select("row_id", F.lit(None).cast("timestamp").alias("valid_from"), *SHEET_COLUMNS).unionByName(begun)
-    until = F.lead("valid_from").over(Window.partitionBy("row_id").orderBy(F.col("valid_from").asc_nulls_first()))
-    return versions.select("valid_from", until.alias("valid_to"), *SHEET_COLUMNS)
+    until = F.lead("valid_from").over(Window.partitionBy(NO, "row_id").orderBy(F.col("valid_from").asc_nulls_first()))
+    never = F.lit(None).cast("timestamp")
+    unkeyed = rows.where(F.col(NO).isNull()).select(never.alias("valid_from"), never.alias("valid_to"), *SHEET_COLUMNS)
+    return versions.select("valid_from", until.alias("valid_to"), *SHEET_COLUMNS).unionByName(unkeyed)

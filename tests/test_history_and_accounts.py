@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from attendlens.functions.text import WHITE_SPACE
 from attendlens.operators.accounts import share_accounts
 from attendlens.operators.calendar import with_meeting_times
+from attendlens.operators.history import sheet_history
 from attendlens.plans import edits, people
 from attendlens.schema import SHEET_COLUMNS
 from attendlens.sources.tables import read_sheet, read_table
@@ -71,3 +72,14 @@ def test_reminders_of_what_is_missing(spark, small):
             expected.add((person, email, letter, row.start_ts, missing))
     got = rows_of(people.follow_up_reminders(spark, small))
     assert len(got) == len(set(got)) and set(got) == expected and expected
+
+
+def test_history_shuffles_whole_rows_once(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = read_sheet(spark, small).selectExpr("monotonically_increasing_id() AS row_id", "*")
+    plan = sheet_history(rows, read_table(spark, small, "cell_edits"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    # The edits are shuffled by serial number too; nothing is shuffled by row.
+    assert shuffles and not any("row_id" in line for line in shuffles)
