@@ -10,6 +10,8 @@ same edits twice, or in another arrival order, gives the same sheet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def winning_edits(edits: DataFrame, until: Column | None = None) -> DataFrame:
     return won.select(NO, "column", "w.new_value", "w.edited_at", "w.edit_id")
 
 
-def edits_by_row(winners: DataFrame) -> DataFrame:
-    """One row per serial number with one struct per editable column (NULL when unedited).
+def edits_by_row(winners: DataFrame, columns: Sequence[str] = EDITABLE_COLUMNS) -> DataFrame:
+    """One row per serial number with one struct per column of ``columns`` (NULL when unedited).
 
     The struct keeps "edited to NULL" apart from "never edited".
     """
@@ -54,7 +56,7 @@ def edits_by_row(winners: DataFrame) -> DataFrame:
             F.max(
                 F.when(F.col("column") == c, F.struct(F.lit(True).alias("set"), F.col("new_value").alias("v")))
             ).alias(f"__e_{c}")
-            for c in EDITABLE_COLUMNS
+            for c in columns
         ]
     )
 
@@ -62,22 +64,26 @@ def edits_by_row(winners: DataFrame) -> DataFrame:
 def apply_winning_edits(sheet: DataFrame, winners: DataFrame) -> DataFrame:
     """The sheet with every winning edit applied; one output row per sheet row.
 
+    ``sheet`` may have only some of the sheet columns; the result has the same ones.
+
     Rows with a NULL serial number cannot be edited and bypass the join, so a large NULL
     group never lands in one join partition.
     """
+    columns = [c for c in SHEET_COLUMNS if c in sheet.columns]
+    edited = [c for c in columns if c in EDITABLE_COLUMNS]
     keyed = sheet.where(F.col(NO).isNotNull())
     unkeyed = sheet.where(F.col(NO).isNull())
-    wide = edits_by_row(winners)
+    wide = edits_by_row(winners.where(F.col("column").isin(edited)), edited)
     joined = keyed.join(wide, NO, "left")
     current = joined.select(
         *[
             F.when(F.col(f"__e_{c}").isNotNull(), F.col(f"__e_{c}.v")).otherwise(F.col(c)).alias(c)
-            if c in EDITABLE_COLUMNS
+            if c in edited
             else F.col(c)
-            for c in SHEET_COLUMNS
+            for c in columns
         ]
     )
-    return current.unionByName(unkeyed.select(*SHEET_COLUMNS))
+    return current.unionByName(unkeyed.select(*columns))
 
 
 def apply_edits(sheet: DataFrame, edits: DataFrame, until: Column | None = None) -> DataFrame:

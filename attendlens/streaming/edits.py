@@ -93,9 +93,10 @@ def winners_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
 def edits_batch(spark: SparkSession, state_dir: str, sheet: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch of raw edits (idempotent for a given ``batch_id``)."""
     earlier = winners_before(spark, state_dir, batch_id)
-    # The one scan of the sheet in this batch; all further steps need only these rows.
+    # The one scan of the sheet in this batch; all further steps need only these rows, and of them
+    # only what is counted.
     checkpoint_dir(spark)
-    named = sheet.join(batch.select(NO).distinct(), NO, "left_semi").checkpoint()
+    named = sheet.select(NO, TEAM, STATUS).join(batch.select(NO).distinct(), NO, "left_semi").checkpoint()
     candidates = winning_edits(batch)
     prior = earlier.select(
         NO, "column", F.struct("edited_at", "edit_id", "new_value").alias("__prior")

@@ -82,6 +82,13 @@ def test_edit_stream_equals_batch_merge(spark, medium):
     assert Counter((r[0], r[1], r[2]) for r in counts.collect()) == rows(merged)
 
 
+def test_edits_apply_to_a_part_of_the_columns(spark, small):
+    sheet, edits = read_sheet(spark, small), read_table(spark, small, "cell_edits")
+    part = ["no", "kehadiran_penerima_disposisi", "timkerja_penerima_disposisi"]
+    got = apply_edits(sheet.select(*part), edits)
+    assert rows(got.select(*part)) == rows(apply_edits(sheet, edits).select(*part))
+
+
 def test_count_stream_restarts_without_double_counting(spark, medium):
     sheet = read_sheet(spark, medium)
     source = tempfile.mkdtemp(prefix="attendlens-src-")
