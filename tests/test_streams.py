@@ -82,6 +82,14 @@ def test_edit_stream_equals_batch_merge(spark, medium):
     assert Counter((r[0], r[1], r[2]) for r in counts.collect()) == rows(merged)
 
 
+def test_edit_batch_keeps_only_what_it_counts(spark, small, monkeypatch):
+    sheet, edits, kept = read_sheet(spark, small), read_table(spark, small, "cell_edits"), []
+    checkpoint = type(sheet).checkpoint
+    monkeypatch.setattr(type(sheet), "checkpoint", lambda rows, *a, **b: kept.append(rows.columns) or checkpoint(rows, *a, **b))
+    edit_stream.edits_batch(spark, tempfile.mkdtemp(prefix="attendlens-state-"), sheet, edits, 0)
+    assert kept == [["no", "timkerja_penerima_disposisi", "kehadiran_penerima_disposisi"]]
+
+
 def test_edits_apply_to_a_part_of_the_columns(spark, small):
     sheet, edits = read_sheet(spark, small), read_table(spark, small, "cell_edits")
     part = ["no", "kehadiran_penerima_disposisi", "timkerja_penerima_disposisi"]
