@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attendlens.functions.text import squash_spaces, strip_spaces
@@ -14,6 +14,9 @@ LETTER_DATE = "tanggal_naskah"
 TIMES = {LETTER_DATE: parse_letter_date, START_TEXT: parse_meeting_time, END_TEXT: parse_meeting_time}
 #: Cells that mean "nothing".
 MISSING = ("", "NA", "-")
+#: Cells whose values are spelled alike in all rows.
+NAMES = (RECIPIENT, TEAM)
+REPEATED = "repeated"
 
 
 def unreadable(rows: DataFrame) -> DataFrame:
@@ -33,18 +36,48 @@ def _clean_cell(name: str) -> Column:
     return {STATUS: F.upper, EMAIL: F.lower}.get(name, lambda same: same)(text)
 
 
-def with_common_spelling(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with values of ``name`` that differ only in case spelled as most of them are; the
-    first in code-point order among equally frequent ones.
+def _alike(name: str) -> Column:
+    """A cell's part in telling clean rows apart: names that differ only in case become one."""
+    cell = _clean_cell(name)
+    return F.lower(cell) if name in NAMES else cell.cast("string")
 
-    Only spellings that change are joined, so the values that most rows have cost no shuffle of
-    their own where those spellings are few.
+
+def row_place() -> Column:
+    """A number that rows have in common if they are alike once clean: the serial number, or a hash
+    of the row where there is none, so that such rows spread."""
+    return F.coalesce(NO, F.xxhash64(*[_alike(name) for name in SHEET_COLUMNS]))
+
+
+def mark_repeats(rows: DataFrame, place: str) -> DataFrame:
+    """Add ``repeated``: false for one of all rows that are alike once clean, true for the others.
+
+    ``place`` is the column with ``row_place``, which goes.  Rows that a join has already dealt out by
+    it are not shuffled again.
     """
-    spelled = rows.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("rows"))
-    common = spelled.groupBy(F.lower(name).alias("key")).agg(F.min_by(name, F.struct(-F.col("rows"), name)).alias("common"))
-    changed = spelled.select(name, F.lower(name).alias("key")).join(common, "key").where(F.col(name) != F.col("common"))
-    joined = rows.join(changed.select(name, "common"), name, "left")
-    return joined.withColumn(name, F.coalesce("common", name)).select(*rows.columns)
+    digest = F.sha2(F.to_json(F.struct(*[_alike(name).alias(name) for name in SHEET_COLUMNS])), 256)
+    nth = F.row_number().over(Window.partitionBy(place, "__digest").orderBy("__digest"))
+    return rows.withColumn("__digest", digest).withColumn(REPEATED, nth > 1).drop("__digest", place)
+
+
+def changed_spellings(rows: DataFrame) -> DataFrame:
+    """(name, spelled, common): the spellings of people and teams that give way to the one that most
+    of ``rows`` have, or to the first in code-point order among equally frequent ones."""
+    names = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), _clean_cell(name).alias("spelled")) for name in NAMES]))
+    spelled = rows.select(names.alias("n")).select("n.*").where(F.col("spelled").isNotNull()).groupBy("name", "spelled").agg(F.count(F.lit(1)).alias("rows"))
+    common = spelled.groupBy("name", F.lower("spelled").alias("key")).agg(F.min_by("spelled", F.struct(-F.col("rows"), "spelled")).alias("common"))
+    changed = spelled.withColumn("key", F.lower("spelled")).join(common, ["name", "key"]).where(F.col("spelled") != F.col("common"))
+    return changed.select("name", "spelled", "common")
+
+
+def clean_marked(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``clean_assignments`` of rows that ``mark_repeats`` has marked.  With ``spellings`` read from a small
+    table, no row is shuffled."""
+    cleaned = rows.where(~F.col(REPEATED)).select(*[_clean_cell(name).alias(name) for name in SHEET_COLUMNS])
+    for name in NAMES:
+        changed = spellings.where(F.col("name") == name).select(F.col("spelled").alias(name), "common")
+        joined = cleaned.join(changed, name, "left")
+        cleaned = joined.withColumn(name, F.coalesce("common", name)).select(*SHEET_COLUMNS)
+    return cleaned
 
 
 def clean_assignments(rows: DataFrame) -> DataFrame:
@@ -53,5 +86,4 @@ def clean_assignments(rows: DataFrame) -> DataFrame:
 
     Unreadable dates and times are NULL, as are cells that are empty, ``NA`` or ``-``.
     """
-    cleaned = rows.select(*[_clean_cell(name).alias(name) for name in SHEET_COLUMNS])
-    return with_common_spelling(with_common_spelling(cleaned, RECIPIENT), TEAM).distinct()
+    return clean_marked(mark_repeats(rows.withColumn("__place", row_place()), "__place"), changed_spellings(rows))

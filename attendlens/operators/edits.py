@@ -61,6 +61,13 @@ def edits_by_row(winners: DataFrame, columns: Sequence[str] = EDITABLE_COLUMNS)
     )
 
 
+def _edited_cell(name: str, edited: Sequence[str]) -> Column:
+    """Column ``name`` of rows joined with ``edits_by_row``."""
+    if name not in edited:
+        return F.col(name)
+    return F.when(F.col(f"__e_{name}").isNotNull(), F.col(f"__e_{name}.v")).otherwise(F.col(name)).alias(name)
+
+
 def apply_winning_edits(sheet: DataFrame, winners: DataFrame) -> DataFrame:
     """The sheet with every winning edit applied; one output row per sheet row.
 
@@ -74,18 +81,23 @@ def apply_winning_edits(sheet: DataFrame, winners: DataFrame) -> DataFrame:
     keyed = sheet.where(F.col(NO).isNotNull())
     unkeyed = sheet.where(F.col(NO).isNull())
     wide = edits_by_row(winners.where(F.col("column").isin(edited)), edited)
-    joined = keyed.join(wide, NO, "left")
-    current = joined.select(
-        *[
-            F.when(F.col(f"__e_{c}").isNotNull(), F.col(f"__e_{c}.v")).otherwise(F.col(c)).alias(c)
-            if c in edited
-            else F.col(c)
-            for c in columns
-        ]
-    )
+    current = keyed.join(wide, NO, "left").select(*[_edited_cell(c, edited) for c in columns])
     return current.unionByName(unkeyed.select(*columns))
 
 
+def apply_edits_among(rows: DataFrame, edits: DataFrame, of_sheet: str, place: str) -> DataFrame:
+    """``apply_edits`` for rows of which only some are of the sheet, those with ``of_sheet``.
+
+    Rows are dealt out by ``place``, their serial number or any number if they have none, and stay so:
+    a step that needs rows of one place together shuffles nothing.  The result has the sheet columns
+    and ``place``.
+    """
+    wide = edits_by_row(winning_edits(edits)).withColumnRenamed(NO, "__no")
+    can = F.col(of_sheet) & F.col(NO).isNotNull()
+    joined = rows.join(wide, (F.col(place) == F.col("__no")) & can, "left")
+    return joined.select(*[_edited_cell(c, EDITABLE_COLUMNS) for c in SHEET_COLUMNS], place)
+
+
 def apply_edits(sheet: DataFrame, edits: DataFrame, until: Column | None = None) -> DataFrame:
     return apply_winning_edits(sheet, winning_edits(edits, until))
 

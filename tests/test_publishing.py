@@ -7,11 +7,11 @@ import os
 import re
 from collections import Counter, defaultdict
 
-from attendlens.operators.cleaning import clean_assignments, unreadable
+from attendlens.operators.cleaning import changed_spellings, clean_assignments, clean_marked, mark_repeats, row_place, unreadable
 from attendlens.plans import assignments, dashboard
 from attendlens.schema import SHEET_COLUMNS, SHEET_SCHEMA
 from attendlens.sources.feeds import write_calendars
-from attendlens.sources.outputs import latest_version, output_root, read_latest
+from attendlens.sources.outputs import latest_version, output_root, read_latest, replace_table
 from tests.conftest import rows_of
 
 
@@ -90,6 +90,18 @@ def test_clean_assignments_of_odd_cells(spark):
     assert rows_of(unreadable(table)) == [rows[2]]
 
 
+def test_marked_rows_are_cleaned_without_another_shuffle(spark, tmp_path):
+    # Made-up rows: with and without a serial number, each person in two spellings.
+    rows = [(no, *[None] * 10, name, *[None] * 5) for no in (None, 1, 2) for name in ("Ana", "ANA ", "budi", "Budi", "budi")]
+    table = spark.createDataFrame(rows, SHEET_SCHEMA)
+    marked = replace_table(spark, mark_repeats(table.withColumn("place", row_place()), "place"), str(tmp_path), "marked")
+    spellings = replace_table(spark, changed_spellings(marked), str(tmp_path), "spellings")
+    cleaned = clean_marked(marked, spellings)
+    assert "hashpartitioning" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert marked.count() == 15
+    assert Counter((r.no, r.penerima_disposisi) for r in cleaned.collect()) == Counter((no, name) for no in (None, 1, 2) for name in ("ANA", "budi"))
+
+
 def test_build_covers_both_sources_without_repeats(spark, small):
     got = assignments.build_clean_assignments(spark, small)
     rows = rows_of(got)
